@@ -103,7 +103,7 @@ def route_column(status: Column, body: Column) -> tuple[Column, Column]:
     v = F.try_parse_json(body)
     obj = F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
     success_true = F.coalesce(
-        (F.schema_of_variant(F.variant_get(v, "$.success")) == F.lit("BOOLEAN"))
+        (F.schema_of_variant(F.variant_get(v, "$.success", "variant")) == F.lit("BOOLEAN"))
         & F.try_variant_get(v, "$.success", "boolean"),
         F.lit(False),
     )
@@ -281,3 +281,131 @@ def refetch_plan(routed: DataFrame, currencies: DataFrame, start="2024-09-01", e
         "endpoint",
         F.when(F.col("seen").isNull(), "missing").otherwise("failed").alias("reason"),
     )
+
+
+_ROUTED_SQL = """
+SELECT run_date, endpoint, status, body, fetched_at,
+       CASE WHEN status <> 200 OR NOT ok_json OR NOT ok_success THEN 'reject'
+            WHEN json_type(j, '$.symbols') = 'OBJECT' THEN 'symbols'
+            WHEN json_type(j, '$.rates') = 'OBJECT' THEN 'rates'
+            ELSE 'reject' END AS kind,
+       CASE WHEN status <> 200 THEN 'http_status'
+            WHEN NOT ok_json THEN 'bad_json'
+            WHEN NOT ok_success THEN 'api_error'
+            WHEN json_type(j, '$.symbols') = 'OBJECT' OR json_type(j, '$.rates') = 'OBJECT' THEN NULL
+            ELSE 'api_error' END AS reason
+FROM (
+    SELECT *, coalesce(json_type(j) = 'OBJECT', false) AS ok_json,
+           coalesce(json_type(j, '$.success') = 'BOOLEAN' AND json_extract_string(j, '$.success') = 'true', false) AS ok_success
+    FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS j FROM api_responses) v
+) r
+"""
+
+ROUTE_RESPONSES_SQL = f"SELECT run_date, endpoint, status, fetched_at, kind, reason FROM ({_ROUTED_SQL}) x"
+
+_ENTRIES_SQL = f"""
+SELECT run_date, endpoint, fetched_at, e.key AS currency, p.date AS date, e.value AS rate
+FROM (
+    SELECT run_date, endpoint, fetched_at,
+           json_transform(body, '{{"date": "VARCHAR", "rates": "MAP(VARCHAR, DOUBLE)"}}') AS p
+    FROM ({_ROUTED_SQL}) x WHERE kind = 'rates'
+) t, unnest(map_entries(p.rates)) AS u(e)
+"""
+
+INGEST_RATES_SQL = _ENTRIES_SQL
+
+_ISO_OK = "coalesce(regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_strptime({c}, '%Y-%m-%d') IS NOT NULL, false)"
+_ISO = "CASE WHEN " + _ISO_OK + " THEN CAST(try_strptime({c}, '%Y-%m-%d') AS DATE) END"
+
+INGEST_SYMBOLS_SQL = f"""
+WITH l AS (
+    SELECT run_date, fetched_at, json_keys(body, '$.symbols') AS k FROM ({_ROUTED_SQL}) x WHERE kind = 'symbols'
+), c AS (
+    SELECT run_date, fetched_at, unnest(k) AS currency, unnest(range(len(k)))::INTEGER AS position FROM l
+)
+SELECT currency, arg_min(run_date, (fetched_at, run_date, position)) AS first_run_date,
+       min(fetched_at) AS first_fetched_at, arg_min(position, (fetched_at, run_date, position)) AS position
+FROM c GROUP BY currency
+"""
+
+DATE_MISMATCHES_SQL = f"""
+SELECT run_date, endpoint, currency, {_ISO.format(c="split_part(endpoint, '?', 1)")} AS requested_date,
+       {_ISO.format(c="date")} AS payload_date,
+       ({_ISO.format(c="split_part(endpoint, '?', 1)")} - {_ISO.format(c="date")})::INTEGER AS days_apart
+FROM ({_ENTRIES_SQL}) e
+WHERE {_ISO_OK.format(c="date")}
+  AND {_ISO.format(c="split_part(endpoint, '?', 1)")} IS DISTINCT FROM {_ISO.format(c="date")}
+"""
+
+REQUEST_PLAN_SQL = """
+SELECT d::DATE AS run_date, currency_id, currency,
+       strftime(d, '%Y-%m-%d') || '?symbols=' || currency || '&base=USD' AS endpoint
+FROM currencies, generate_series(DATE '2024-09-01', DATE '2024-12-31', INTERVAL 1 DAY) t(d)
+"""
+
+SYMBOL_CHANGES_SQL = f"""
+WITH l AS (
+    SELECT DISTINCT run_date, endpoint, status, body, fetched_at FROM ({_ROUTED_SQL}) x WHERE kind = 'symbols'
+), o AS (
+    SELECT fetched_at, run_date, json_keys(body, '$.symbols') AS k,
+           lag(json_keys(body, '$.symbols')) OVER (ORDER BY fetched_at, hash(run_date, endpoint, status, body, fetched_at)) AS prev,
+           row_number() OVER (ORDER BY fetched_at, hash(run_date, endpoint, status, body, fetched_at)) AS i
+    FROM l
+)
+SELECT fetched_at, run_date, unnest(list_filter(k, lambda x: NOT list_contains(prev, x))) AS currency, 'added' AS change
+FROM o WHERE i > 1
+UNION ALL
+SELECT fetched_at, run_date, unnest(list_filter(prev, lambda x: NOT list_contains(k, x))), 'dropped'
+FROM o WHERE i > 1
+"""
+
+CORRECTION_DIFFS_SQL = f"""
+WITH e AS (
+    SELECT e.*, {_ISO.format(c="e.date")} AS rate_date, c.currency_id
+    FROM ({_ENTRIES_SQL}) e JOIN currencies c ON c.currency = e.currency
+    WHERE {_ISO_OK.format(c="e.date")} AND e.rate IS NOT NULL
+), s AS (
+    SELECT * FROM ({{clean}}) c WHERE rate IS NOT NULL
+)
+SELECT e.currency, e.rate_date, e.rate AS landed_rate, s.rate AS stored_rate,
+       e.fetched_at AS landed_fetched_at, s.fetched_at AS stored_fetched_at,
+       CASE WHEN s.rate <> 0 THEN e.rate / s.rate - 1 END AS rel_change
+FROM e JOIN s ON s.currency_id = e.currency_id AND s.rate_date = e.rate_date
+WHERE e.rate <> s.rate
+"""
+
+REFETCH_PLAN_SQL = f"""
+WITH plan AS ({REQUEST_PLAN_SQL}),
+ok AS (
+    SELECT DISTINCT endpoint, currency FROM ({_ENTRIES_SQL}) e
+    WHERE rate IS NOT NULL AND {_ISO_OK.format(c="date")}
+),
+seen AS (SELECT DISTINCT endpoint FROM api_responses)
+SELECT p.run_date, p.currency_id, p.currency, p.endpoint,
+       CASE WHEN s.endpoint IS NULL THEN 'missing' ELSE 'failed' END AS reason
+FROM plan p
+LEFT JOIN ok ON ok.endpoint = p.endpoint AND ok.currency = p.currency
+LEFT JOIN seen s ON s.endpoint = p.endpoint
+WHERE ok.endpoint IS NULL
+"""
+
+RESPONSE_REJECTS_SQL = f"""
+SELECT run_date, endpoint, fetched_at, reason,
+       CASE WHEN reason = 'http_status' THEN 'status ' || status::VARCHAR ELSE substring(body, 1, 200) END AS detail
+FROM ({_ROUTED_SQL}) x WHERE kind = 'reject'
+UNION ALL
+SELECT run_date, endpoint, fetched_at,
+       CASE WHEN NOT {_ISO_OK.format(c="date")} THEN 'bad_date' ELSE 'unknown_currency' END,
+       CASE WHEN NOT {_ISO_OK.format(c="date")} THEN 'date ' || coalesce(date, 'missing') ELSE 'code ' || currency END
+FROM ({_ENTRIES_SQL}) e
+WHERE NOT {_ISO_OK.format(c="date")} OR currency NOT IN (SELECT currency FROM currencies)
+"""
+
+
+def _with_clean(sql: str) -> str:
+    from fxspark.operators.clean import CLEAN_RATES_SQL
+
+    return sql.replace("{clean}", CLEAN_RATES_SQL)
+
+
+CORRECTION_DIFFS_SQL = _with_clean(CORRECTION_DIFFS_SQL)
