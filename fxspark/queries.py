@@ -270,3 +270,119 @@ def resolve_staged_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def staged_rejects_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return staging.staged_rejects(t.staged_rates, t.currencies)
+
+
+# --- jobs that write a store ---------------------------------------------------
+# Each builds a fresh store under the session's shared checkpoint folder,
+# migrates the starting tables it needs, runs the job and reads back its output.
+
+from fxspark.plans import jobs  # noqa: E402
+from fxspark.plans.store import RateStore  # noqa: E402
+from fxspark.session import new_work_dir  # noqa: E402
+
+
+def _store(spark: SparkSession, tables_dir: str, label: str, datasets=("currencies", "rates")) -> tuple[RateStore, Tables]:
+    t = Tables(spark, tables_dir)
+    store = RateStore(spark, new_work_dir(spark, label))
+    return jobs.seed_store(store, t, datasets), t
+
+
+def write_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store, _ = _store(spark, tables_dir, "write-features")
+    jobs.write_features(store)
+    return jobs.write_features(store)
+
+
+def compact_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store, _ = _store(spark, tables_dir, "compact-rates")
+    return jobs.compact_rates(store)
+
+
+def append_forecasts(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:
+    store, _ = _store(spark, tables_dir, "append-forecasts", ("currencies", "rates", "forecasts"))
+    jobs.append_forecasts(store, run_date)
+    return jobs.append_forecasts(store, run_date).select("run_date", "date", "currency_id", "rate")
+
+
+def append_metrics(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:
+    store, _ = _store(spark, tables_dir, "append-metrics", ("currencies", "rates", "forecasts"))
+    jobs.append_metrics(store, run_date)
+    return jobs.append_metrics(store, run_date)
+
+
+def backfill_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store, _ = _store(spark, tables_dir, "backfill-forecasts")
+    jobs.backfill_forecasts(store)
+    return jobs.store_forecast_log(store).join(store.read("currencies"), "currency_id").select(
+        "run_date", "date", "currency_id", "currency", "rate"
+    )
+
+
+def backfill_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store, _ = _store(spark, tables_dir, "backfill-metrics", ("currencies", "rates", "forecasts"))
+    return jobs.backfill_metrics(store)
+
+
+def metrics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics_report_frame(spark, tables_dir)
+
+
+def refresh_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store, _ = _store(spark, tables_dir, "refresh-snapshots", ("currencies", "rates", "forecasts", "metrics"))
+    jobs.refresh_snapshots(store)
+    return jobs.refresh_snapshots(store)
+
+
+def response_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store, t = _store(spark, tables_dir, "response-rejects", ("currencies",))
+    jobs.write_rejects(store, api.route_responses(t.api_responses))
+    return store.read("rejects")
+
+
+def staged_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store, t = _store(spark, tables_dir, "staged-rejects", ("currencies",))
+    store.replace_partitions("staged_rejects", staging.staged_rejects(t.staged_rates, t.currencies), materialize=False)
+    return store.read("staged_rejects")
+
+
+def load_currencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store, t = _store(spark, tables_dir, "load-currencies", ("currencies",))
+    routed = api.route_responses(t.api_responses)
+    jobs.load_currencies(store, routed)
+    return jobs.load_currencies(store, routed)
+
+
+def create_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    store = RateStore(spark, new_work_dir(spark, "create-store"))
+    jobs.create_store(store, t.api_responses)
+    return jobs.create_store(store, t.api_responses)
+
+
+def stage_rates(spark: SparkSession, tables_dir: str, run_dates=None) -> DataFrame:
+    store, t = _store(spark, tables_dir, "stage-rates", ())
+    jobs.stage_rates(store, t.api_responses, run_dates)
+    return jobs.stage_rates(store, t.api_responses, run_dates)
+
+
+def load_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store, _ = _store(spark, tables_dir, "load-rates", ("currencies", "rates", "staging"))
+    return jobs.load_rates(store)
+
+
+def merge_landed_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store, t = _store(spark, tables_dir, "merge-landed-rates")
+    jobs.merge_landed_rates(store, t.api_responses)
+    return jobs.merge_landed_rates(store, t.api_responses)
+
+
+def rebuild_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    store = RateStore(spark, new_work_dir(spark, "rebuild-store"))
+    return jobs.rebuild_store(store, t)
+
+
+def daily_run(spark: SparkSession, tables_dir: str, run_date="2024-09-01") -> DataFrame:
+    store, t = _store(spark, tables_dir, "daily-run", ("currencies", "rates", "forecasts"))
+    jobs.daily_run(store, t.api_responses, run_date)
+    return jobs.daily_run(store, t.api_responses, run_date)
