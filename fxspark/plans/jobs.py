@@ -320,7 +320,12 @@ def _sql():
     day_landed = landed.replace("FROM (" + _ENTRIES_SQL + ") e", f"FROM ({_ENTRIES_SQL}) e") + f" AND e.run_date = {day}"
     day_store = dedupe(f"{history} UNION ALL {day_landed}")
     anchor = f"(SELECT max(rate_date) FROM ({CLEAN_RATES_SQL}) a)"
+    dims = f"SELECT currency_id, currency FROM currencies UNION ALL {new_ids}"
+    rebuilt = "WITH dims AS (" + dims + ") " + dedupe(
+        " UNION ALL ".join(x.replace("currencies", "dims") for x in (history, staged, landed))
+    )
     return {
+        "REBUILD_STORE_SQL": rebuilt,
         "COMPACT_RATES_SQL": f"SELECT rate_date, currency_id, rate, fetched_at FROM ({CLEAN_RATES_SQL}) c",
         "LOAD_RATES_SQL": dedupe(f"{history} UNION ALL {staged}"),
         "MERGE_LANDED_RATES_SQL": merged_store,
@@ -363,3 +368,4 @@ METRICS_REPORT_SQL = _STATEMENTS["METRICS_REPORT_SQL"]
 RESPONSE_REJECTS_SQL = _STATEMENTS["RESPONSE_REJECTS_SQL"]
 STAGED_REJECTS_SQL = _STATEMENTS["STAGED_REJECTS_SQL"]
 DAILY_RUN_SQL = _STATEMENTS["DAILY_RUN_SQL"]
+REBUILD_STORE_SQL = _STATEMENTS["REBUILD_STORE_SQL"]
