@@ -46,12 +46,27 @@ def window_filter(anchor: Column, lookback_days: int = LOOKBACK_DAYS) -> Column:
     return F.col("rate_date").between(F.date_sub(anchor, lookback_days), anchor)
 
 
+def anchor_bounds(rate_history: DataFrame, currencies: DataFrame, lookback_days: int = LOOKBACK_DAYS, as_of=None):
+    """(start, anchor) of the forecast window as date literals.
+
+    The anchor is one aggregate value, read once; as literals both bounds
+    reach the Parquet scan as pushed filters and as partition filters on a
+    date-partitioned store, so only the window's month is read. (Two scalar
+    subqueries over the same plan would be merged into one struct-valued
+    subquery, which no longer pushes down.)
+    """
+    anchor = anchor_frame(rate_history, currencies, as_of).first()[0]
+    if anchor is None:
+        return F.lit(None).cast("date"), F.lit(None).cast("date")
+    return F.date_sub(F.lit(anchor), lookback_days), F.lit(anchor)
+
+
 def trailing_window(
     rate_history: DataFrame, currencies: DataFrame, lookback_days: int = LOOKBACK_DAYS, as_of=None
 ) -> DataFrame:
     """Clean rows within ``lookback_days`` calendar days up to the anchor."""
-    anchor = anchor_column(rate_history, currencies, as_of)
-    clean = clean_rates(rate_history, currencies, window_filter(anchor, lookback_days))
+    start, anchor = anchor_bounds(rate_history, currencies, lookback_days, as_of)
+    clean = clean_rates(rate_history, currencies, F.col("rate_date").between(start, anchor))
     return clean.select("rate_date", "currency_id", "currency", "rate")
 
 
@@ -145,8 +160,8 @@ def expired_series(rate_history: DataFrame, currencies: DataFrame, lookback_days
 
 def trend_forecast(rate_history: DataFrame, currencies: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Least-squares line through each currency's window rates, one day ahead."""
-    anchor = anchor_column(rate_history, currencies)
-    rows = clean_rates(rate_history, currencies, window_filter(anchor, lookback_days)).where(
+    start, anchor = anchor_bounds(rate_history, currencies, lookback_days)
+    rows = clean_rates(rate_history, currencies, F.col("rate_date").between(start, anchor)).where(
         F.col("rate").isNotNull()
     )
     t = F.datediff("rate_date", anchor).cast("double")

@@ -289,7 +289,6 @@ def _store(spark: SparkSession, tables_dir: str, label: str, datasets=("currenci
 
 def write_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     store, _ = _store(spark, tables_dir, "write-features")
-    jobs.write_features(store)
     return jobs.write_features(store)
 
 
@@ -300,13 +299,11 @@ def compact_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def append_forecasts(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:
     store, _ = _store(spark, tables_dir, "append-forecasts", ("currencies", "rates", "forecasts"))
-    jobs.append_forecasts(store, run_date)
     return jobs.append_forecasts(store, run_date).select("run_date", "date", "currency_id", "rate")
 
 
 def append_metrics(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:
     store, _ = _store(spark, tables_dir, "append-metrics", ("currencies", "rates", "forecasts"))
-    jobs.append_metrics(store, run_date)
     return jobs.append_metrics(store, run_date)
 
 
@@ -329,7 +326,6 @@ def metrics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refresh_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     store, _ = _store(spark, tables_dir, "refresh-snapshots", ("currencies", "rates", "forecasts", "metrics"))
-    jobs.refresh_snapshots(store)
     return jobs.refresh_snapshots(store)
 
 
@@ -348,20 +344,17 @@ def staged_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_currencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     store, t = _store(spark, tables_dir, "load-currencies", ("currencies",))
     routed = api.route_responses(t.api_responses)
-    jobs.load_currencies(store, routed)
     return jobs.load_currencies(store, routed)
 
 
 def create_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     store = RateStore(spark, new_work_dir(spark, "create-store"))
-    jobs.create_store(store, t.api_responses)
     return jobs.create_store(store, t.api_responses)
 
 
 def stage_rates(spark: SparkSession, tables_dir: str, run_dates=None) -> DataFrame:
     store, t = _store(spark, tables_dir, "stage-rates", ())
-    jobs.stage_rates(store, t.api_responses, run_dates)
     return jobs.stage_rates(store, t.api_responses, run_dates)
 
 
@@ -372,7 +365,6 @@ def load_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_landed_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     store, t = _store(spark, tables_dir, "merge-landed-rates")
-    jobs.merge_landed_rates(store, t.api_responses)
     return jobs.merge_landed_rates(store, t.api_responses)
 
 
@@ -384,7 +376,6 @@ def rebuild_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_run(spark: SparkSession, tables_dir: str, run_date="2024-09-01") -> DataFrame:
     store, t = _store(spark, tables_dir, "daily-run", ("currencies", "rates", "forecasts"))
-    jobs.daily_run(store, t.api_responses, run_date)
     return jobs.daily_run(store, t.api_responses, run_date)
 
 
