@@ -9,13 +9,10 @@ Routing and flattening are column expressions (``try_parse_json`` and
 from __future__ import annotations
 
 import json
+import sys
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Iterator
-from datetime import datetime, timezone
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,6 +68,22 @@ class HttpTransport:
             time.sleep(self.backoff)
 
 
+def _ship(transport) -> bytes:
+    """Serialize the transport with its defining module by value, so Python
+    workers can rebuild it without having that module on their path."""
+    from pyspark import cloudpickle
+
+    module = sys.modules.get(type(transport).__module__)
+    by_value = module is not None and module.__name__ != "__main__"
+    if by_value:
+        cloudpickle.register_pickle_by_value(module)
+    try:
+        return cloudpickle.dumps(transport)
+    finally:
+        if by_value:
+            cloudpickle.unregister_pickle_by_value(module)
+
+
 def fetch_responses(plan: DataFrame, transport, parallelism: int = 8) -> DataFrame:
     """Call the service once per planned request and land each answer.
 
@@ -79,14 +92,22 @@ def fetch_responses(plan: DataFrame, transport, parallelism: int = 8) -> DataFra
     batch of requests is answered in order. Land the result (write it) before
     parsing: Spark may recompute a task, which would call the service again.
     """
+    payload = _ship(transport)
+    columns = [f.name for f in RESPONSES.fields]
+
+    def call(batches):
+        import pickle
+        from datetime import datetime, timezone
+
+        import pandas
 
-    def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        service = pickle.loads(payload)
         for batch in batches:
             rows = []
             for run_date, endpoint in zip(batch["run_date"], batch["endpoint"]):
-                status, body = transport.get(endpoint)
+                status, body = service.get(endpoint)
                 rows.append((run_date, endpoint, int(status), body, datetime.now(timezone.utc)))
-            yield pd.DataFrame(rows, columns=[f.name for f in RESPONSES.fields])
+            yield pandas.DataFrame(rows, columns=columns)
 
     return plan.select("run_date", "endpoint").repartition(parallelism).mapInPandas(call, RESPONSES)
 
