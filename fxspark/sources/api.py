@@ -84,13 +84,15 @@ def _ship(transport) -> bytes:
             cloudpickle.unregister_pickle_by_value(module)
 
 
-def fetch_responses(plan: DataFrame, transport, parallelism: int = 8) -> DataFrame:
+def fetch_responses(plan: DataFrame, transport, parallelism: int = 8, landing_path: str | None = None) -> DataFrame:
     """Call the service once per planned request and land each answer.
 
     ``parallelism`` partitions bound the number of concurrent connections to
     the service. The transport object is shipped to the Python workers; each
-    batch of requests is answered in order. Land the result (write it) before
-    parsing: Spark may recompute a task, which would call the service again.
+    batch of requests is answered in order. With ``landing_path`` the answers
+    are appended there, partitioned by run date, and read back, so later
+    parsing never calls the service again when Spark recomputes a task;
+    without it the caller must land the frame before using it twice.
     """
     payload = _ship(transport)
     columns = [f.name for f in RESPONSES.fields]
@@ -109,7 +111,12 @@ def fetch_responses(plan: DataFrame, transport, parallelism: int = 8) -> DataFra
                 rows.append((run_date, endpoint, int(status), body, datetime.now(timezone.utc)))
             yield pandas.DataFrame(rows, columns=columns)
 
-    return plan.select("run_date", "endpoint").repartition(parallelism).mapInPandas(call, RESPONSES)
+    fetched = plan.select("run_date", "endpoint").repartition(parallelism).mapInPandas(call, RESPONSES)
+    if landing_path is None:
+        return fetched
+    fetched.write.mode("append").partitionBy("run_date").parquet(landing_path)
+    landed = plan.sparkSession.read.schema(RESPONSES).parquet(landing_path)
+    return landed.select(*columns)
 
 
 def route_column(status: Column, body: Column) -> tuple[Column, Column]:
