@@ -60,9 +60,16 @@ def seed_store(store: RateStore, tables: Tables, datasets=("currencies", "rates"
     return store
 
 
-def compact_rates(store: RateStore) -> DataFrame:
-    """Rewrite the rate store deduplicated and partitioned by date."""
-    store.replace("rates", compact(store.read("rates"), store.read("currencies")))
+def compact_rates(store: RateStore, rate_history: DataFrame | None = None, currencies: DataFrame | None = None) -> DataFrame:
+    """Rewrite the rate store deduplicated and partitioned by date.
+
+    By default the store's own rates are compacted in place; given
+    ``rate_history`` (and optionally ``currencies``), that history becomes the
+    store. The new rows are checkpointed before the old files are replaced.
+    """
+    source = store.read("rates") if rate_history is None else rate_history
+    dims = store.read("currencies") if currencies is None else currencies
+    store.replace("rates", compact(source, dims), materialize=rate_history is None)
     return store.read("rates")
 
 
@@ -171,16 +178,18 @@ def load_rates(store: RateStore) -> DataFrame:
 
 # --- forecasts, metrics, features, snapshots -----------------------------------
 
-def _anchor_value(store: RateStore):
-    return forecast_ops.anchor_frame(store.read("rates"), store.read("currencies")).first()[0]
+def append_forecasts(store: RateStore, run_date=None, rates: DataFrame | None = None, currencies: DataFrame | None = None) -> DataFrame:
+    """Write the current forecast as run ``run_date`` (default: the anchor).
 
-
-def append_forecasts(store: RateStore, run_date=None) -> DataFrame:
-    """Write the current forecast as run ``run_date`` (default: the anchor)."""
-    run_date = run_date or _anchor_value(store)
+    The forecast comes from ``rates`` and ``currencies`` when given, else from
+    the store's datasets.
+    """
+    rates = store.read("rates") if rates is None else rates
+    currencies = store.read("currencies") if currencies is None else currencies
+    run_date = run_date or forecast_ops.anchor_frame(rates, currencies).first()[0]
     if run_date is None:
         return store.read("forecasts").limit(0)
-    fc = forecast_ops.next_day_forecast(store.read("rates"), store.read("currencies"))
+    fc = forecast_ops.next_day_forecast(rates, currencies)
     rows = fc.select(
         as_date(run_date).alias("run_date"),
         F.col("forecast_date").alias("date"),
@@ -192,39 +201,48 @@ def append_forecasts(store: RateStore, run_date=None) -> DataFrame:
     return store.read("forecasts").where(F.col("run_date") == as_date(run_date))
 
 
-def append_metrics(store: RateStore, run_date=None) -> DataFrame:
-    """Score the forecast log and write the scores as run ``run_date``."""
-    run_date = run_date or _anchor_value(store)
+def append_metrics(store: RateStore, run_date=None, forecast_log: DataFrame | None = None, clean: DataFrame | None = None) -> DataFrame:
+    """Score the forecast log and write the scores as run ``run_date``.
+
+    ``forecast_log`` and ``clean`` default to the store's log and clean series.
+    """
+    clean = store_clean(store) if clean is None else clean
+    forecast_log = store_forecast_log(store) if forecast_log is None else forecast_log
+    run_date = run_date or clean.agg(F.max("rate_date")).first()[0]
     if run_date is None:
         return store.read("metrics").limit(0)
-    scores = scoring.forecast_metrics(store_forecast_log(store), store_clean(store))
+    scores = scoring.forecast_metrics(forecast_log, clean)
     rows = scores.select(as_date(run_date).alias("run_date"), *[c for c in scores.columns if c != "currency"])
     store.replace_partitions("metrics", rows)
     return store.read("metrics").where(F.col("run_date") == as_date(run_date))
 
 
-def backfill_forecasts(store: RateStore) -> DataFrame:
+def backfill_forecasts(store: RateStore, clean: DataFrame | None = None) -> DataFrame:
     """Rewrite the forecast log as daily runs on every stored date would have."""
-    rows = forecast_ops.backfill_forecasts(store_clean(store)).select(
+    clean = store_clean(store) if clean is None else clean
+    rows = forecast_ops.backfill_forecasts(clean).select(
         "run_date", "date", "currency_id", "rate", F.lit(None).cast("long").alias("forecast_id")
     )
     store.replace("forecasts", rows)
     return store.read("forecasts")
 
 
-def backfill_metrics(store: RateStore) -> DataFrame:
+def backfill_metrics(store: RateStore, forecast_log: DataFrame | None = None, clean: DataFrame | None = None) -> DataFrame:
     """Rewrite the metrics log as daily scoring runs would have."""
-    store.replace("metrics", scoring.backfill_metrics(store_forecast_log(store), store_clean(store)))
+    forecast_log = store_forecast_log(store) if forecast_log is None else forecast_log
+    clean = store_clean(store) if clean is None else clean
+    store.replace("metrics", scoring.backfill_metrics(forecast_log, clean))
     return store.read("metrics")
 
 
-def write_features(store: RateStore, currencies_touched: DataFrame | None = None) -> DataFrame:
+def write_features(store: RateStore, currencies_touched: DataFrame | None = None, clean: DataFrame | None = None) -> DataFrame:
     """Rebuild the feature tables, one partition per currency's table.
 
     With ``currencies_touched`` only those currencies' tables are rewritten;
-    otherwise every table is replaced in full.
+    otherwise every table is replaced in full. ``clean`` defaults to the
+    store's clean series.
     """
-    clean = store_clean(store)
+    clean = store_clean(store) if clean is None else clean
     if currencies_touched is None:
         store.replace("features", feature_ops.features(clean), materialize=False)
     else:
@@ -233,11 +251,19 @@ def write_features(store: RateStore, currencies_touched: DataFrame | None = None
     return store.read("features")
 
 
-def refresh_snapshots(store: RateStore) -> DataFrame:
-    """Rebuild the latest-forecast and metrics-report snapshots in full."""
-    latest = forecast_ops.next_day_forecast(store.read("rates"), store.read("currencies"))
+def refresh_snapshots(
+    store: RateStore, rates: DataFrame | None = None, currencies: DataFrame | None = None, metrics: DataFrame | None = None
+) -> DataFrame:
+    """Rebuild the latest-forecast and metrics-report snapshots in full.
+
+    Inputs default to the store's rates, dimension and metrics log.
+    """
+    rates = store.read("rates") if rates is None else rates
+    currencies = store.read("currencies") if currencies is None else currencies
+    metrics = store.read("metrics") if metrics is None else metrics
+    latest = forecast_ops.next_day_forecast(rates, currencies)
     store.replace("latest_forecast", latest, materialize=False)
-    report = scoring.metrics_report(store.read("metrics"), store.read("currencies"))
+    report = scoring.metrics_report(metrics, currencies)
     store.replace("metrics_report", report, materialize=False)
     return store.read("latest_forecast")
 

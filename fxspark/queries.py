@@ -288,36 +288,36 @@ def _store(spark: SparkSession, tables_dir: str, label: str, datasets=("currenci
 
 
 def write_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store, _ = _store(spark, tables_dir, "write-features")
-    return jobs.write_features(store)
+    store, t = _store(spark, tables_dir, "write-features", ())
+    return jobs.write_features(store, clean=_clean(t))
 
 
 def compact_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store, _ = _store(spark, tables_dir, "compact-rates")
-    return jobs.compact_rates(store)
+    store, t = _store(spark, tables_dir, "compact-rates", ("currencies",))
+    return jobs.compact_rates(store, t.rate_history)
 
 
 def append_forecasts(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:
-    store, _ = _store(spark, tables_dir, "append-forecasts", ("currencies", "rates", "forecasts"))
-    return jobs.append_forecasts(store, run_date).select("run_date", "date", "currency_id", "rate")
+    store, t = _store(spark, tables_dir, "append-forecasts", ("forecasts",))
+    return jobs.append_forecasts(store, run_date, t.rate_history, t.currencies).select("run_date", "date", "currency_id", "rate")
 
 
 def append_metrics(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:
-    store, _ = _store(spark, tables_dir, "append-metrics", ("currencies", "rates", "forecasts"))
-    return jobs.append_metrics(store, run_date)
+    store, t = _store(spark, tables_dir, "append-metrics", ())
+    return jobs.append_metrics(store, run_date, t.forecast_log, _clean(t))
 
 
 def backfill_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store, _ = _store(spark, tables_dir, "backfill-forecasts")
-    jobs.backfill_forecasts(store)
-    return jobs.store_forecast_log(store).join(store.read("currencies"), "currency_id").select(
+    store, t = _store(spark, tables_dir, "backfill-forecasts", ())
+    jobs.backfill_forecasts(store, _clean(t))
+    return jobs.store_forecast_log(store).join(t.currencies, "currency_id").select(
         "run_date", "date", "currency_id", "currency", "rate"
     )
 
 
 def backfill_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store, _ = _store(spark, tables_dir, "backfill-metrics", ("currencies", "rates", "forecasts"))
-    return jobs.backfill_metrics(store)
+    store, t = _store(spark, tables_dir, "backfill-metrics", ())
+    return jobs.backfill_metrics(store, t.forecast_log, _clean(t))
 
 
 def metrics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -325,8 +325,9 @@ def metrics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store, _ = _store(spark, tables_dir, "refresh-snapshots", ("currencies", "rates", "forecasts", "metrics"))
-    return jobs.refresh_snapshots(store)
+    store, t = _store(spark, tables_dir, "refresh-snapshots", ())
+    metrics = scoring.backfill_metrics(t.forecast_log, _clean(t))
+    return jobs.refresh_snapshots(store, t.rate_history, t.currencies, metrics)
 
 
 def response_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
