@@ -228,7 +228,7 @@ def request_plan(spark: SparkSession, tables_dir: str, start="2024-09-01", end="
 
 
 def route_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _routed(Tables(spark, tables_dir)).drop("body")
+    return _routed(Tables(spark, tables_dir)).drop("body", "payload")
 
 
 def ingest_rates(spark: SparkSession, tables_dir: str) -> DataFrame:

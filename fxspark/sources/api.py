@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxspark.functions.dates import as_date, strict_iso_date
-from fxspark.schemas import RATE_PAYLOAD, RESPONSES, SYMBOLS_PAYLOAD
+from fxspark.schemas import RESPONSES, SYMBOLS_PAYLOAD
 
 BASE_CURRENCY = "USD"
 
@@ -119,27 +119,33 @@ def fetch_responses(plan: DataFrame, transport, parallelism: int = 8, landing_pa
     return landed.select(*columns)
 
 
-def route_column(status: Column, body: Column) -> tuple[Column, Column]:
+def _is_object(payload: Column, path: str) -> Column:
+    """Whether the JSON value at ``path`` is an object (casting to an empty
+    struct succeeds for objects only, without copying their fields)."""
+    return F.coalesce(F.try_variant_get(payload, path, "struct<>").isNotNull(), F.lit(False))
+
+
+def route_column(status: Column, payload: Column) -> tuple[Column, Column]:
     """(kind, reason) of a landed response, tested in order.
 
-    Non-200 status: reject http_status. Not one complete JSON object: bad_json.
-    ``success`` not JSON true: api_error. A ``symbols`` object: symbols. A
-    ``rates`` object (possibly empty): rates. Anything else: api_error. Only
-    parsed fields count, so the word "historical" inside a description never
-    makes a listing a rate payload.
+    ``payload`` is the body parsed once into a variant (null when the body is
+    not valid JSON). Non-200 status: reject http_status. Not one complete JSON
+    object: bad_json. ``success`` not JSON true: api_error. A ``symbols``
+    object: symbols. A ``rates`` object (possibly empty): rates. Anything else:
+    api_error. Only parsed fields count, so the word "historical" inside a
+    description never makes a listing a rate payload.
     """
-    v = F.try_parse_json(body)
-    obj = F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
+    is_json_object = _is_object(payload, "$")
     success_true = F.coalesce(
-        (F.schema_of_variant(F.variant_get(v, "$.success", "variant")) == F.lit("BOOLEAN"))
-        & F.try_variant_get(v, "$.success", "boolean"),
+        (F.schema_of_variant(F.variant_get(payload, "$.success", "variant")) == F.lit("BOOLEAN"))
+        & F.try_variant_get(payload, "$.success", "boolean"),
         F.lit(False),
     )
-    symbols_obj = F.try_variant_get(v, "$.symbols", "map<string,variant>").isNotNull()
-    rates_obj = F.try_variant_get(v, "$.rates", "map<string,variant>").isNotNull()
+    symbols_obj = _is_object(payload, "$.symbols")
+    rates_obj = _is_object(payload, "$.rates")
     kind = (
         F.when(status != 200, "reject")
-        .when(~F.coalesce(obj, F.lit(False)), "reject")
+        .when(~is_json_object, "reject")
         .when(~success_true, "reject")
         .when(symbols_obj, "symbols")
         .when(rates_obj, "rates")
@@ -147,7 +153,7 @@ def route_column(status: Column, body: Column) -> tuple[Column, Column]:
     )
     reason = (
         F.when(status != 200, "http_status")
-        .when(~F.coalesce(obj, F.lit(False)), "bad_json")
+        .when(~is_json_object, "bad_json")
         .when(~success_true, "api_error")
         .when(symbols_obj | rates_obj, F.lit(None).cast("string"))
         .otherwise("api_error")
@@ -156,17 +162,33 @@ def route_column(status: Column, body: Column) -> tuple[Column, Column]:
 
 
 def route_responses(responses: DataFrame) -> DataFrame:
-    """Every landed response with its kind ('rates', 'symbols', 'reject') and reason."""
-    kind, reason = route_column(F.col("status"), F.col("body"))
-    return responses.select("run_date", "endpoint", "status", "body", "fetched_at", kind.alias("kind"), reason.alias("reason"))
+    """Every landed response with its kind ('rates', 'symbols', 'reject') and reason.
+
+    The body is parsed once into a variant ``payload`` column, which routing
+    and flattening both read.
+    """
+    parsed = responses.select(
+        "run_date", "endpoint", "status", "body", "fetched_at", F.try_parse_json("body").alias("payload")
+    )
+    kind, reason = route_column(F.col("status"), F.col("payload"))
+    return parsed.select("*", kind.alias("kind"), reason.alias("reason"))
 
 
 def ingest_rates(routed: DataFrame) -> DataFrame:
-    """One row per entry of each rate payload, with the payload's own date text."""
-    payload = F.from_json(F.col("body"), RATE_PAYLOAD)
-    rates = routed.where(F.col("kind") == "rates").select("run_date", "endpoint", "fetched_at", payload.alias("p"))
-    return rates.select(
-        "run_date", "endpoint", "fetched_at", F.col("p.date").alias("date"), F.explode("p.rates").alias("currency", "rate")
+    """One row per entry of each rate payload, with the payload's own date text.
+
+    Rows that are not rate payloads explode a null map and yield nothing. A
+    ``where(kind == 'rates')`` would be pushed below the parse and parse every
+    body a second time.
+    """
+    is_rates = F.col("kind") == "rates"
+    entries = F.when(is_rates, F.try_variant_get("payload", "$.rates", "map<string,double>"))
+    return routed.select(
+        "run_date",
+        "endpoint",
+        "fetched_at",
+        F.when(is_rates, F.try_variant_get("payload", "$.date", "string")).alias("date"),
+        F.explode(entries).alias("currency", "rate"),
     ).select("run_date", "endpoint", "fetched_at", "currency", "date", "rate")
 
 
