@@ -257,3 +257,11 @@ METRICS_REPORT_SQL = f"""
 SELECT b.run_date, b.date, c.currency, b.r2, b.mae, b.mape, b.mse, b.rmse, b.nrmse, b.wmape
 FROM ({BACKFILL_METRICS_SQL}) b JOIN currencies c USING (currency_id)
 """
+
+METRIC_R2_SQL = f"SELECT date, currency_id, r2 FROM ({FORECAST_METRICS_SQL}) m"
+METRIC_MAE_SQL = f"SELECT date, currency_id, mae FROM ({FORECAST_METRICS_SQL}) m"
+METRIC_MAPE_SQL = f"SELECT date, currency_id, mape FROM ({FORECAST_METRICS_SQL}) m"
+METRIC_MSE_SQL = f"SELECT date, currency_id, mse FROM ({FORECAST_METRICS_SQL}) m"
+METRIC_RMSE_SQL = f"SELECT date, currency_id, rmse FROM ({FORECAST_METRICS_SQL}) m"
+METRIC_NRMSE_SQL = f"SELECT date, currency_id, nrmse FROM ({FORECAST_METRICS_SQL}) m"
+METRIC_WMAPE_SQL = f"SELECT date, currency_id, wmape FROM ({FORECAST_METRICS_SQL}) m"

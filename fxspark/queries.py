@@ -414,3 +414,39 @@ def stream_dedupe_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incremental_catchup(spark: SparkSession, tables_dir: str) -> DataFrame:
     store, _ = _store(spark, tables_dir, "incremental-catchup")
     return streams.incremental_catchup(spark, _feed(tables_dir), store, f"{store.root}/_checkpoint")
+
+
+# --- single metrics ----------------------------------------------------------------
+# One query per metric, as the scoring job kept one table per metric. Each selects
+# its column from the shared aggregate; Catalyst drops the sums it does not need.
+
+def _one_metric(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return forecast_metrics(spark, tables_dir).select("date", "currency_id", name)
+
+
+def metric_r2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _one_metric(spark, tables_dir, "r2")
+
+
+def metric_mae(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _one_metric(spark, tables_dir, "mae")
+
+
+def metric_mape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _one_metric(spark, tables_dir, "mape")
+
+
+def metric_mse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _one_metric(spark, tables_dir, "mse")
+
+
+def metric_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _one_metric(spark, tables_dir, "rmse")
+
+
+def metric_nrmse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _one_metric(spark, tables_dir, "nrmse")
+
+
+def metric_wmape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _one_metric(spark, tables_dir, "wmape")

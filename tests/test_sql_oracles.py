@@ -37,6 +37,13 @@ FRAMES = {
     "forecast_metrics": (q.forecast_metrics, scoring.FORECAST_METRICS_SQL),
     "forecast_metrics_textbook": (q.forecast_metrics_textbook, scoring.FORECAST_METRICS_TEXTBOOK_SQL),
     "metric_guards": (q.metric_guards, scoring.METRIC_GUARDS_SQL),
+    "metric_r2": (q.metric_r2, scoring.METRIC_R2_SQL),
+    "metric_mae": (q.metric_mae, scoring.METRIC_MAE_SQL),
+    "metric_mape": (q.metric_mape, scoring.METRIC_MAPE_SQL),
+    "metric_mse": (q.metric_mse, scoring.METRIC_MSE_SQL),
+    "metric_rmse": (q.metric_rmse, scoring.METRIC_RMSE_SQL),
+    "metric_nrmse": (q.metric_nrmse, scoring.METRIC_NRMSE_SQL),
+    "metric_wmape": (q.metric_wmape, scoring.METRIC_WMAPE_SQL),
     "recent_forecast_metrics": (q.recent_forecast_metrics, scoring.RECENT_FORECAST_METRICS_SQL),
     "worst_forecast_series": (q.worst_forecast_series, scoring.WORST_FORECAST_SERIES_SQL),
     "backfill_metrics_frame": (q.backfill_metrics_frame, scoring.BACKFILL_METRICS_SQL),
