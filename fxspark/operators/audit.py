@@ -324,3 +324,30 @@ SELECT currency_id, date, run_date, forecast_id, rate FROM (
     FROM forecast_log
 ) WHERE rn = 1
 """
+
+
+def forecast_coverage(forecast_log: DataFrame, currencies: DataFrame) -> DataFrame:
+    """Per run date of the forecast log: rows written, currencies covered, stale
+    rows (target other than the next day) and the share of the dimension covered.
+
+    The dimension size is one scalar, so the per-run aggregate needs no join.
+    """
+    dimension = currencies.agg(F.count(F.lit(1))).scalar()
+    per_run = forecast_log.groupBy("run_date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("currency_id").alias("currencies"),
+        F.count(F.when(F.col("date") != F.date_add("run_date", 1), 1)).alias("stale_rows"),
+    )
+    return per_run.select(
+        "run_date", "rows", "currencies", "stale_rows",
+        F.when(dimension > 0, F.col("currencies") / dimension).alias("coverage"),
+    )
+
+
+FORECAST_COVERAGE_SQL = """
+SELECT run_date, count(*) AS rows, count(DISTINCT currency_id) AS currencies,
+       count(*) FILTER (WHERE date <> run_date + 1) AS stale_rows,
+       CASE WHEN (SELECT count(*) FROM currencies) > 0
+            THEN count(DISTINCT currency_id) / (SELECT count(*) FROM currencies) END AS coverage
+FROM forecast_log GROUP BY run_date
+"""

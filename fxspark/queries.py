@@ -450,3 +450,8 @@ def metric_nrmse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def metric_wmape(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _one_metric(spark, tables_dir, "wmape")
+
+
+def forecast_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return audit.forecast_coverage(t.forecast_log, t.currencies)

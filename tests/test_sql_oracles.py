@@ -52,6 +52,7 @@ FRAMES = {
     "audit_orphans": (q.audit_orphans, audit.AUDIT_ORPHANS_SQL),
     "duplicate_rates_report": (q.duplicate_rates_report, audit.DUPLICATE_RATES_REPORT_SQL),
     "series_coverage": (q.series_coverage, audit.SERIES_COVERAGE_SQL),
+    "forecast_coverage": (q.forecast_coverage, audit.FORECAST_COVERAGE_SQL),
     "late_arrivals": (q.late_arrivals, audit.LATE_ARRIVALS_SQL),
     "daily_poll_summary": (q.daily_poll_summary, audit.DAILY_POLL_SUMMARY_SQL),
     "stale_forecast_repeats": (q.stale_forecast_repeats, audit.STALE_FORECAST_REPEATS_SQL),
