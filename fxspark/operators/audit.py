@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxspark.functions.dates import utc_date
+from fxspark.functions.joins import lookup
 from fxspark.functions.rates import nan_to_null
 
 # Checked keys per table, as (table name, key columns).
@@ -75,8 +76,7 @@ def audit_orphans(currencies: DataFrame, rate_history: DataFrame, forecast_log:
         )
 
     staged = (
-        staged_rates.select("currency")
-        .join(codes, "currency", "left_anti")
+        lookup(staged_rates.select("currency"), codes, "currency", "left_anti")
         .groupBy("currency")
         .agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit("staged_rates").alias("table_name"), F.col("currency").alias("reference"), "rows")

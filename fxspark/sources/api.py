@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxspark.functions.dates import as_date, strict_iso_date
+from fxspark.functions.joins import lookup
 from fxspark.schemas import RESPONSES, SYMBOLS_PAYLOAD
 
 BASE_CURRENCY = "USD"
@@ -219,7 +220,7 @@ def valid_entries(entries: DataFrame, currencies: DataFrame) -> DataFrame:
     Adds rate_date and currency_id. Codes match the dimension exactly.
     """
     typed = entries.withColumn("rate_date", strict_iso_date(F.col("date"))).where(F.col("rate_date").isNotNull())
-    return typed.join(currencies.select("currency", "currency_id"), "currency")
+    return lookup(typed, currencies.select("currency", "currency_id"), "currency")
 
 
 def response_rejects(routed: DataFrame, currencies: DataFrame) -> DataFrame:
@@ -235,7 +236,7 @@ def response_rejects(routed: DataFrame, currencies: DataFrame) -> DataFrame:
     )
     entries = ingest_rates(routed).withColumn("rate_date", strict_iso_date(F.col("date")))
     known = currencies.select("currency", F.lit(True).alias("known"))
-    checked = entries.join(known, "currency", "left")
+    checked = lookup(entries, known, "currency", "left")
     entry_rejects = checked.where(F.col("rate_date").isNull() | F.col("known").isNull()).select(
         "run_date",
         "endpoint",

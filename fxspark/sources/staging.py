@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxspark.functions.dates import strict_iso_date
+from fxspark.functions.joins import lookup
 from fxspark.functions.rates import nan_to_null
 
 
 def _checked(staged_rates: DataFrame, currencies: DataFrame) -> DataFrame:
     known = currencies.select("currency", "currency_id")
-    return staged_rates.withColumn("rate_date", strict_iso_date(F.col("date"))).join(known, "currency", "left")
+    return lookup(staged_rates.withColumn("rate_date", strict_iso_date(F.col("date"))), known, "currency", "left")
 
 
 def resolve_staged_rates(staged_rates: DataFrame, currencies: DataFrame) -> DataFrame:
