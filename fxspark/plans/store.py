@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,17 +55,24 @@ class RateStore:
     def schema(self, name: str) -> T.StructType:
         return DATASETS[name][0]
 
+    def _scan(self, name: str) -> DataFrame | None:
+        """The dataset's files read with its schema, or None if never written."""
+        schema, _ = DATASETS[name]
+        try:
+            return self.spark.read.schema(schema).parquet(self.path(name))
+        except AnalysisException as err:
+            if err.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
+
     def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        return path.getFileSystem(conf).exists(path)
+        return self._scan(name) is not None
 
     def read(self, name: str) -> DataFrame:
         schema, _ = DATASETS[name]
-        if not self.exists(name):
+        df = self._scan(name)
+        if df is None:
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(schema).parquet(self.path(name))
         return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
     def _writer(self, name: str, df: DataFrame):

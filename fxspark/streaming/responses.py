@@ -26,26 +26,19 @@ from fxspark.sources import api
 RESPONSE_COLUMNS = [f.name for f in RESPONSES.fields]
 
 
-def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
-
-
-def response_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landed responses under ``source`` as a stream.
+def response_stream(
+    spark: SparkSession, source: str, max_files_per_trigger: int | None = None, file_name: str | None = None
+) -> DataFrame:
+    """The landed responses under the folder ``source`` as a stream.
 
-    ``source`` is a landing folder, or a single landed file, which is watched
-    through its folder with a file-name filter.
+    ``file_name`` restricts the watched files to one name pattern, for a
+    landing folder shared with other datasets.
     """
     reader = spark.readStream.schema(RESPONSES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    source = source.rstrip("/")
-    if _is_file(spark, source):
-        folder, name = source.rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).parquet(folder)
+    if file_name:
+        reader = reader.option("pathGlobFilter", file_name)
     return reader.parquet(source)
 
 
@@ -65,7 +58,8 @@ def _read_batches(spark: SparkSession, root: str, schema_columns: list[str]) ->
 
 
 def stream_ingest_rates(
-    spark: SparkSession, source: str, out_root: str, checkpoint: str, currencies: DataFrame, max_files_per_trigger=None
+    spark: SparkSession, source: str, out_root: str, checkpoint: str, currencies: DataFrame, max_files_per_trigger=None,
+    file_name: str | None = None,
 ) -> DataFrame:
     """Flatten rate payloads as they land; write each batch's rejects.
 
@@ -81,14 +75,15 @@ def stream_ingest_rates(
         )
         routed.unpersist()
 
-    stream = response_stream(spark, source, max_files_per_trigger)
+    stream = response_stream(spark, source, max_files_per_trigger, file_name)
     _run(stream.writeStream.foreachBatch(each_batch), checkpoint)
     columns = ["run_date", "endpoint", "fetched_at", "currency", "date", "rate"]
     return _read_batches(spark, f"{out_root}/rates", columns)
 
 
 def stream_latest_rates(
-    spark: SparkSession, source: str, out_path: str, checkpoint: str, currencies: DataFrame, max_files_per_trigger=None
+    spark: SparkSession, source: str, out_path: str, checkpoint: str, currencies: DataFrame, max_files_per_trigger=None,
+    file_name: str | None = None,
 ) -> DataFrame:
     """Latest landed rate per code, kept as streaming aggregate state.
 
@@ -96,7 +91,7 @@ def stream_latest_rates(
     rate; a late row for an old date never replaces a newer date. State is
     one row per code, and each batch rewrites the snapshot from it.
     """
-    stream = response_stream(spark, source, max_files_per_trigger)
+    stream = response_stream(spark, source, max_files_per_trigger, file_name)
     entries = api.valid_entries(api.ingest_rates(api.route_responses(stream)), currencies).where(
         F.col("rate").isNotNull()
     )
@@ -113,9 +108,11 @@ def outcome_column() -> F.Column:
     return F.when(F.col("kind") == "reject", F.concat(F.lit("reject:"), F.col("reason"))).otherwise(F.col("kind"))
 
 
-def stream_response_counts(spark: SparkSession, source: str, out_path: str, checkpoint: str, max_files_per_trigger=None) -> DataFrame:
+def stream_response_counts(
+    spark: SparkSession, source: str, out_path: str, checkpoint: str, max_files_per_trigger=None, file_name: str | None = None
+) -> DataFrame:
     """Responses per run date and outcome; late landings count toward their own day."""
-    stream = response_stream(spark, source, max_files_per_trigger)
+    stream = response_stream(spark, source, max_files_per_trigger, file_name)
     counts = api.route_responses(stream).groupBy("run_date", outcome_column().alias("outcome")).agg(
         F.count(F.lit(1)).alias("responses")
     )
@@ -127,7 +124,9 @@ def stream_response_counts(spark: SparkSession, source: str, out_path: str, chec
     return spark.read.parquet(out_path)
 
 
-def stream_dedupe_responses(spark: SparkSession, source: str, out_root: str, checkpoint: str, max_files_per_trigger=None) -> DataFrame:
+def stream_dedupe_responses(
+    spark: SparkSession, source: str, out_root: str, checkpoint: str, max_files_per_trigger=None, file_name: str | None = None
+) -> DataFrame:
     """Keep each distinct landed response once, whichever batch a repeat comes in.
 
     The output itself is the deduplication state: a batch keeps the rows that
@@ -153,7 +152,7 @@ def stream_dedupe_responses(spark: SparkSession, source: str, out_root: str, che
         fresh.write.mode("overwrite").partitionBy("run_date").parquet(_batch_path(out_root, batch_id))
         rows.unpersist()
 
-    stream = response_stream(spark, source, max_files_per_trigger)
+    stream = response_stream(spark, source, max_files_per_trigger, file_name)
     _run(stream.writeStream.foreachBatch(each_batch), checkpoint)
     return spark.read.parquet(out_root).select(*RESPONSE_COLUMNS)
 
@@ -165,6 +164,7 @@ def incremental_catchup(
     checkpoint: str,
     max_files_per_trigger=None,
     refresh_derived: bool = True,
+    file_name: str | None = None,
 ) -> DataFrame:
     """Keep the rate store current from the response feed, restartably.
 
@@ -187,7 +187,7 @@ def incremental_catchup(
         if refresh_derived:
             refresh_from(store, earliest, candidates.select("currency_id").distinct())
 
-    stream = response_stream(spark, source, max_files_per_trigger)
+    stream = response_stream(spark, source, max_files_per_trigger, file_name)
     _run(stream.writeStream.foreachBatch(each_batch), checkpoint)
     return store.read("rates")
 
