@@ -15,14 +15,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names storage every executor can reach, and jobs
-    write their intermediate tables and stores under it. Only when the session
-    leaves it unset (a local run or a test) is a fresh local folder created and
-    registered as the checkpoint directory.
+    write their intermediate tables and stores under it; a cluster session
+    without it is an error, since a machine-local folder would not be shared.
+    Only a local-mode session (a local run or a test) that leaves it unset gets
+    a fresh local folder, registered as the checkpoint directory.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder on storage shared by all executors")
         root = tempfile.mkdtemp(prefix="fxspark-")
         spark.conf.set(CHECKPOINT_CONF, root)
     if spark.sparkContext.getCheckpointDir() is None:
