@@ -146,8 +146,10 @@ def stream_dedupe_responses(
                     raise
                 earlier = None
             if earlier is not None:
-                days = rows.select("run_date").distinct()
-                earlier = earlier.join(days, "run_date", "left_semi")
+                # The batch's run dates: a set of calendar days, listed so that
+                # only those partitions of earlier batches are read.
+                days = [r[0] for r in rows.select("run_date").distinct().collect()]
+                earlier = earlier.where(F.col("run_date").isin(days))
                 fresh = rows.join(earlier, RESPONSE_COLUMNS, "left_anti")
         fresh.write.mode("overwrite").partitionBy("run_date").parquet(_batch_path(out_root, batch_id))
         rows.unpersist()
