@@ -42,10 +42,6 @@ def anchor_column(rate_history: DataFrame, currencies: DataFrame, as_of=None) ->
     return anchor_frame(rate_history, currencies, as_of).scalar()
 
 
-def window_filter(anchor: Column, lookback_days: int = LOOKBACK_DAYS) -> Column:
-    return F.col("rate_date").between(F.date_sub(anchor, lookback_days), anchor)
-
-
 def anchor_bounds(rate_history: DataFrame, currencies: DataFrame, lookback_days: int = LOOKBACK_DAYS, as_of=None):
     """(start, anchor) of the forecast window as date literals.
 

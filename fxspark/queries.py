@@ -9,6 +9,7 @@ session's shared checkpoint folder and return what they read back from it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fxspark.operators import audit, clean, features, forecast, scoring
 from fxspark.plans import jobs
@@ -152,8 +153,8 @@ def metric_guards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recent_forecast_metrics(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
     t = Tables(spark, tables_dir)
-    anchor = forecast.anchor_column(t.rate_history, t.currencies)
-    return scoring.recent_forecast_metrics(t.forecast_log, _clean(t), anchor, days)
+    anchor = forecast.anchor_frame(t.rate_history, t.currencies).first()[0]
+    return scoring.recent_forecast_metrics(t.forecast_log, _clean(t), F.lit(anchor).cast("date"), days)
 
 
 def worst_forecast_series(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
