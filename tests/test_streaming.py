@@ -70,7 +70,16 @@ def test_incremental_catchup_restart_equals_batch_merge(spark):
     assert result == expected
     assert (2, day(11, 4), 1.25) in result
     assert _rates(streams.incremental_catchup(spark, landing, store, checkpoint)) == expected
-    assert store.read("forecasts").count() > 0 and store.read("features").count() > 0
+    assert store.read("features").count() > 0
+    # The late refetch of the first day made every run from that day be recomputed.
+    from fxspark.operators import forecast
+
+    backfill = {
+        (r["run_date"], r["currency_id"]): (r["date"], r["rate"])
+        for r in forecast.backfill_forecasts(jobs.store_clean(store)).collect()
+    }
+    logged = {(r["run_date"], r["currency_id"]): (r["date"], r["rate"]) for r in store.read("forecasts").collect()}
+    assert logged == backfill
 
 
 def test_stream_queries_equal_their_batch_versions(spark):
