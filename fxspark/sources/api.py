@@ -2,8 +2,10 @@
 
 Responses are landed as rows (run_date, endpoint, status, body, fetched_at)
 before anything parses them, so a retried Spark task never repeats a load.
-Routing and flattening are column expressions (``try_parse_json`` and
-``from_json`` with declared schemas) that run inside the JVM.
+Each body is parsed once into a variant (``try_parse_json``); routing and
+flattening read typed fields from it, and symbols listings are read with
+``from_json`` to keep the codes in the order the body lists them. All of it
+runs inside the JVM.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ import sys
 import time
 import urllib.error
 import urllib.request
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 

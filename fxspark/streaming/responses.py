@@ -1,6 +1,7 @@
 """Streaming jobs over the landed-response feed.
 
-The feed is a folder (or file) of Parquet response rows. Each job runs with
+The feed is a landing folder of Parquet response files (optionally only the
+files matching a name). Each job runs with
 ``trigger(availableNow=True)``: it processes everything landed since its
 checkpoint, in as many micro-batches as ``max_files_per_trigger`` allows,
 then stops, so a daily scheduler can call it and a restart resumes exactly
