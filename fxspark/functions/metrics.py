@@ -5,7 +5,7 @@ and finishes the metrics from them. The grouped scorer, the cumulative
 backfill and the windowed variants all use these two functions, so their
 formulas cannot drift apart.
 
-Reference formulas (kept as the source project computes them):
+Signed formulas, the default (kept so the logged metric history stays comparable):
 
 * mae   = sum(p - a) / n             a signed bias, not an absolute error
 * mape  = (100 div n) * sum((a - p) / a)   integer division: 0 from n = 101
@@ -31,8 +31,8 @@ from fxspark.schemas import METRIC_NAMES
 STAT_NAMES = ["n", "s_err", "s_pct", "zeros", "sse", "s_a", "max_a", "min_a", "var_a", "last_date"]
 
 
-def reference_stats(a: Column, p: Column, d: Column) -> dict[str, Column]:
-    """Aggregates behind the reference metrics for actual ``a``, predicted ``p``
+def signed_stats(a: Column, p: Column, d: Column) -> dict[str, Column]:
+    """Aggregates behind the signed metrics for actual ``a``, predicted ``p``
     and pair date ``d``, keyed by STAT_NAMES. Sums skip pairs whose term is
     null. Each entry is a single aggregate function, so the same statistics run
     grouped or as running window aggregates. The squared deviations of the
@@ -72,7 +72,7 @@ def _div(num: Column, den: Column) -> Column:
     return F.when(den != 0, F.try_divide(num, den))
 
 
-def finish_metrics(formulas: str = "reference") -> list[Column]:
+def finish_metrics(formulas: str = "signed") -> list[Column]:
     """The seven metric columns from the stats columns named in STAT_NAMES."""
     n = F.col("n")
     has = n > 0
@@ -80,7 +80,7 @@ def finish_metrics(formulas: str = "reference") -> list[Column]:
     varies = spread > 0
     mse = _div(F.col("sse"), n.cast("double"))
     rmse = F.sqrt(mse)
-    if formulas == "reference":
+    if formulas == "signed":
         mae = _div(F.col("s_err"), n.cast("double"))
         mape = F.when(F.col("zeros") == 0, F.expr("100 div n").cast("double") * F.col("s_pct"))
         wmape = _div(-F.col("s_err"), F.col("s_a"))

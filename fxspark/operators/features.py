@@ -149,7 +149,7 @@ def rebase_rates(clean: DataFrame, base: str = "QZX") -> DataFrame:
 
 def trailing_mean_column(lookback_days: int = 30):
     """Mean of the currency's non-null rates on the ``lookback_days + 1`` days
-    before this row, the reference forecast for this row's date."""
+    before this row, the trailing-mean forecast for this row's date."""
     w = Window.partitionBy("currency_id").orderBy(day_number(F.col("rate_date"))).rangeBetween(
         -(lookback_days + 1), -1
     )

@@ -1,6 +1,6 @@
 """Next-day forecasts from the trailing mean, and alternative forecasters.
 
-The reference model forecasts each currency's next day as the mean of its
+The trailing-mean model forecasts each currency's next day as the mean of its
 rates over the 31 calendar days ending at the anchor, the latest rate date of
 any currency. A currency that lags is forecast for the day after its own last
 row. The anchor is a scalar subquery, so the window filter reaches the scan

@@ -2,7 +2,7 @@
 
 Pairs join the forecast log to the clean series on (currency_id, date); every
 log row pairs, so stale repeats and duplicate appends weigh their actual
-several times, as in the source project. Scores group by currency over all
+several times, as the logged history counts them. Scores group by currency over all
 pairs so far, in one aggregate instead of one scan per metric.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxspark.functions.dates import day_number
-from fxspark.functions.metrics import finish_metrics, reference_stats, textbook_stats
+from fxspark.functions.metrics import finish_metrics, signed_stats, textbook_stats
 from fxspark.operators.clean import CLEAN_RATES_SQL
 from fxspark.schemas import METRIC_NAMES
 
@@ -47,19 +47,19 @@ def actual_vs_predicted(forecast_log: DataFrame, clean: DataFrame) -> DataFrame:
     )
 
 
-def score(pairs_df: DataFrame, formulas: str = "reference", keys=("currency_id", "currency")) -> DataFrame:
+def score(pairs_df: DataFrame, formulas: str = "signed", keys=("currency_id", "currency")) -> DataFrame:
     """The seven metrics per ``keys`` group over ``pairs_df``."""
     a, p, d = F.col("actual"), F.col("predicted"), F.col("date")
     if formulas == "textbook":
         pairs_df = pairs_df.where(a.isNotNull() & p.isNotNull())
         stats = textbook_stats(a, p, d)
     else:
-        stats = reference_stats(a, p, d)
+        stats = signed_stats(a, p, d)
     grouped = pairs_df.groupBy(*keys).agg(*[c.alias(name) for name, c in stats.items()])
     return grouped.select(F.col("last_date").alias("date"), *keys, *finish_metrics(formulas))
 
 
-def forecast_metrics(forecast_log: DataFrame, clean: DataFrame, formulas: str = "reference") -> DataFrame:
+def forecast_metrics(forecast_log: DataFrame, clean: DataFrame, formulas: str = "signed") -> DataFrame:
     return score(pairs(forecast_log, clean), formulas)
 
 
@@ -127,7 +127,7 @@ def backfill_metrics(forecast_log: DataFrame, clean: DataFrame) -> DataFrame:
     running = Window.partitionBy("currency_id").orderBy(day_number(F.col("effective"))).rangeBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    stats = [c.over(running).alias(name) for name, c in reference_stats(a, pr, d).items()]
+    stats = [c.over(running).alias(name) for name, c in signed_stats(a, pr, d).items()]
     by_row = Window.partitionBy("currency_id").orderBy(day_number(F.col("effective")))
     stepped = p.select("currency_id", "effective", *stats, F.lead("effective").over(by_row).alias("next_row"))
     # Rows sharing an effective date carry the same running values; keep the last.
@@ -148,7 +148,7 @@ def backfill_metrics(forecast_log: DataFrame, clean: DataFrame) -> DataFrame:
         "left_semi",
     )
     return covered.select(
-        "run_date", F.col("last_date").alias("date"), "currency_id", *finish_metrics("reference")
+        "run_date", F.col("last_date").alias("date"), "currency_id", *finish_metrics("signed")
     )
 
 
