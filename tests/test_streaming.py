@@ -80,6 +80,16 @@ def test_incremental_catchup_restart_equals_batch_merge(spark):
     }
     logged = {(r["run_date"], r["currency_id"]): (r["date"], r["rate"]) for r in store.read("forecasts").collect()}
     assert logged == backfill
+    from fxspark.operators import scoring
+    from fxspark.schemas import METRIC_NAMES
+
+    expected = {
+        (r["run_date"], r["currency_id"]): r
+        for r in scoring.backfill_metrics(jobs.store_forecast_log(store), jobs.store_clean(store)).collect()
+    }
+    stored = {(r["run_date"], r["currency_id"]): r for r in store.read("metrics").collect()}
+    assert set(stored) == set(expected)
+    assert all(stored[k][m] == expected[k][m] for k in expected for m in METRIC_NAMES + ["date"])
 
 
 def test_stream_queries_equal_their_batch_versions(spark):
