@@ -284,7 +284,9 @@ def daily_run(store: RateStore, responses: DataFrame, run_date) -> DataFrame:
     upsert_rates(store, candidates)
     appended = append_forecasts(store, run_date)
     append_metrics(store, run_date)
-    write_features(store)
+    # Only the currencies loaded today have new or corrected rows; their
+    # tables are rewritten and every other table is left as it is.
+    write_features(store, candidates.select("currency_id"))
     refresh_snapshots(store)
     return appended.select("run_date", "date", "currency_id", "rate")
 

@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from fxspark import schemas
-from fxspark.operators import forecast, scoring
+from fxspark.operators import features, forecast, scoring
 from fxspark.plans import jobs
 from fxspark.plans.store import RateStore
 from tests.helpers import close, currencies_df, day, history_df
@@ -53,3 +53,7 @@ def test_daily_runs_equal_backfills(spark):
     for key, row in expected.items():
         for m in schemas.METRIC_NAMES + ["date"]:
             assert close(stored[key][m], row[m]), (key, m)
+
+    stored_features = sorted(map(tuple, store.read("features").collect()))
+    fresh = features.features(clean)
+    assert stored_features == sorted(map(tuple, fresh.select(*store.read("features").columns).collect()))
