@@ -30,31 +30,23 @@ CHECKED_KEYS = (
 
 
 def audit_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """Null and duplicate violations of each checked key."""
+    """Null and duplicate violations of each checked key.
+
+    One grouped pass per key: grouping keeps rows with a null key column in
+    groups of their own, so the same aggregate yields the duplicate groups
+    and, summed over its null-keyed groups, the null count.
+    """
     reports = []
     for table, cols in CHECKED_KEYS:
-        df = tables[table].select(*cols)
+        grouped = tables[table].groupBy(*cols).agg(F.count(F.lit(1)).alias("rows"))
         any_null = reduce(lambda x, y: x | y, [F.col(c).isNull() for c in cols])
         key_text = F.concat_ws("|", *[F.col(c).cast("string") for c in cols])
-        nulls = df.where(any_null).agg(F.count(F.lit(1)).alias("rows")).where("rows > 0").select(
-            F.lit(table).alias("table_name"),
-            F.lit(",".join(cols)).alias("key_columns"),
-            F.lit("null").alias("rule"),
-            F.lit(None).cast("string").alias("key_value"),
-            "rows",
+        label = [F.lit(table).alias("table_name"), F.lit(",".join(cols)).alias("key_columns")]
+        nulls = grouped.where(any_null).agg(F.sum("rows").alias("rows")).where(F.col("rows").isNotNull()).select(
+            *label, F.lit("null").alias("rule"), F.lit(None).cast("string").alias("key_value"), "rows"
         )
-        dups = (
-            df.where(~any_null)
-            .groupBy(*cols)
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .where("rows > 1")
-            .select(
-                F.lit(table).alias("table_name"),
-                F.lit(",".join(cols)).alias("key_columns"),
-                F.lit("duplicate").alias("rule"),
-                key_text.alias("key_value"),
-                "rows",
-            )
+        dups = grouped.where(~any_null & (F.col("rows") > 1)).select(
+            *label, F.lit("duplicate").alias("rule"), key_text.alias("key_value"), "rows"
         )
         reports += [nulls, dups]
     return reduce(DataFrame.unionByName, reports)
