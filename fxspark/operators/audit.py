@@ -77,17 +77,24 @@ def audit_orphans(currencies: DataFrame, rate_history: DataFrame, forecast_log:
 
 
 def duplicate_rates_report(rate_history: DataFrame) -> DataFrame:
-    """Spread of each (currency, date) stored more than once."""
+    """Spread of each (currency, date) stored more than once.
+
+    Two levels: grouping first by the whole (rate, fetched_at) pair collapses
+    exact repeats on the map side and counts distinct pairs as groups (Spark
+    groups NaN with NaN and null with null), leaving a single distinct count
+    for the second level.
+    """
+    keyed = rate_history.where(F.col("currency_id").isNotNull() & F.col("rate_date").isNotNull())
+    per_pair = keyed.groupBy("currency_id", "rate_date", "rate", "fetched_at").agg(F.count(F.lit(1)).alias("n"))
     rate = nan_to_null(F.col("rate"))
     return (
-        rate_history.where(F.col("currency_id").isNotNull() & F.col("rate_date").isNotNull())
-        .groupBy("currency_id", "rate_date")
+        per_pair.groupBy("currency_id", "rate_date")
         .agg(
-            F.count(F.lit(1)).alias("rows"),
+            F.sum("n").alias("rows"),
             F.count_distinct(rate).alias("distinct_rates"),
             F.min(rate).alias("min_rate"),
             F.max(rate).alias("max_rate"),
-            F.count_distinct(F.struct("rate", "fetched_at")).alias("distinct_pairs"),
+            F.count(F.lit(1)).alias("distinct_pairs"),
         )
         .where("rows > 1")
         .select(
