@@ -195,16 +195,21 @@ def approx_rate_median(clean: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 
 def stale_forecast_repeats(forecast_log: DataFrame) -> DataFrame:
-    """Targets the forecast log holds more than once."""
+    """Targets the forecast log holds more than once.
+
+    The first level groups whole (run_date, rate) pairs, so duplicate appends
+    collapse before the shuffle and distinct pairs are counted as groups.
+    """
+    per_pair = forecast_log.groupBy("currency_id", "date", "run_date", "rate").agg(F.count(F.lit(1)).alias("n"))
     return (
-        forecast_log.groupBy("currency_id", "date")
+        per_pair.groupBy("currency_id", "date")
         .agg(
-            F.count(F.lit(1)).alias("rows"),
+            F.sum("n").alias("rows"),
             F.count_distinct("run_date").alias("runs"),
             F.min("run_date").alias("first_run"),
             F.max("run_date").alias("last_run"),
             F.count_distinct("rate").alias("distinct_rates"),
-            F.count_distinct(F.struct("run_date", "rate")).alias("distinct_pairs"),
+            F.count(F.lit(1)).alias("distinct_pairs"),
         )
         .where("rows > 1")
         .select(
