@@ -25,7 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         own = kept if larger else kept.unionAll(least.select("a", F.col("least").alias("b")))
         return own.where("a <> b").distinct()
 
-    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     before = None
     while True:
         links = pointed(pointed(links, True), False).checkpoint()

@@ -10,7 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+#: Text that is turned into arrays at once; these take some 100 bytes for each byte of it.
+SLICE_BYTES = 1 << 20
 _RATE = 0x9E3779B97F4A7C17
 _RATE_INVERSE = pow(_RATE, -1, 1 << 64)
 
@@ -105,3 +106,14 @@ def shingles(found: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     last = np.repeat(found.first[1:], np.diff(found.first))[:n]
     at = np.flatnonzero(np.arange(n) + width <= last)
     return mix(total[at]), at
+
+
+def byte_grams(data: np.ndarray, width: int) -> np.ndarray:
+    """Hash of the ``width`` bytes from each position on."""
+    n = len(data)
+    if n < width:
+        return np.empty(0, np.uint64)
+    power, inverse = _powers(max(SLICE_BYTES * 2, 1 << int(n + 1).bit_length()))
+    total = np.zeros(n + 1, np.uint64)
+    np.cumsum(mix(np.arange(1, 257, dtype=np.uint64))[data] * power[:n], out=total[1:])
+    return mix((total[width:] - total[:-width]) * inverse[: n - width + 1])

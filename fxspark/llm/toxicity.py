@@ -113,7 +113,8 @@ def fit_toxicity(toxic: list[str | None], ordinary: list[str | None], toxic_shar
     if not toxic or not ordinary:
         odds = np.clip(toxic_share, 1e-9, 1 - 1e-9)
         return ToxicityModel(b"", b"", np.r_[np.zeros(MOST + 1), np.log(odds / (1 - odds))])
-    words = [[_words(t) for t in texts] for texts in (toxic, ordinary)]
+    same: dict[str, str] = {}
+    words = [[[same.setdefault(w, w) for w in _words(t)] for t in texts] for texts in (toxic, ordinary)]
     x: list[np.ndarray] = []
     y: list[float] = []
     for k in range(FOLDS):
