@@ -1,7 +1,7 @@
 """Link documents whose sets of word shingles are similar, and find the groups that the links form.
 
 Documents are brought together through the rarest shingles of each: two sets that are similar enough must share
-one of them. All documents that share such a shingle meet where the smallest id among them leads. There a matrix of
+several of them, so a document of which too few occur elsewhere is similar to none. All other documents that share such a shingle meet where the smallest id among them leads. There a matrix of
 shingles against groups of linked documents bounds how much a document can share with any member of a group, so only
 groups that could hold a similar document are opened.
 """
@@ -74,6 +74,11 @@ def _least_shared(size: int, percent: int) -> int:
     return -(-percent * size // 100)
 
 
+def _least_met(size: int) -> int:
+    """Rare shingles that two similar sets share at least, where neither is smaller than this."""
+    return 1 + size // 20
+
+
 class TokenGroupMatrix:
     """Documents in groups of linked ones, with the groups that hold each shingle."""
 
@@ -151,13 +156,13 @@ def similar_groups(docs: DataFrame, *, width: int = 5, percent: int = 80, id: st
                 sizes.append(len(own))
                 digests.append(blake2b(own.tobytes(), digest_size=16).digest())
                 order = np.lexsort((own, counts.value[own & np.uint64(COUNTERS - 1)]))
-                rare.append(own[order[: len(own) - _least_shared(len(own), percent) + 1]].tobytes())
+                rare.append(own[order[: len(own) - _least_shared(len(own), percent) + _least_met(len(own))]].tobytes())
             yield pa.record_batch([batch["id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(rare, pa.binary())], ["id", "n", "digest", "rare"])
 
     sets = texts.mapInArrow(described, "id long, n long, digest binary, rare binary").checkpoint()
-    equal = sets.where("n > 0 and id is not null").groupBy("digest").agg(F.min("id").alias("first"), F.first("rare").alias("rare")).checkpoint()
+    equal = sets.where("n > 0 and id is not null").groupBy("digest").agg(F.min("id").alias("first"), F.first("n").alias("n"), F.first("rare").alias("rare"))
     star_type = pa.schema([("a", pa.int64()), ("b", pa.int64())])
-    slots = 1 + (equal.agg(F.sum(F.octet_length("rare"))).first()[0] or 0) // (8 * EXCHANGED)
+    slots = 1 + (sets.agg(F.sum(F.octet_length("rare"))).first()[0] or 0) // (8 * EXCHANGED)
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,20 +172,27 @@ def similar_groups(docs: DataFrame, *, width: int = 5, percent: int = 80, id: st
             slot = (mix(tokens) % np.uint64(slots)).astype(np.int64)
             order = np.argsort(slot, kind="stable")
             here, at = np.unique(slot[order], return_index=True)
-            parts = [[x.tobytes() for x in np.split(column[order], at[1:])] for column in (tokens, ids)]
+            short = (tokens >> np.uint64(32)).astype(np.uint32)  # with the slot enough to tell most apart
+            parts = [[x.tobytes() for x in np.split(column[order], at[1:])] for column in (short, ids)]
             yield pa.record_batch([pa.array(here), *(pa.array(p[: len(here)], pa.binary()) for p in parts)], ["slot", "tokens", "ids"])
 
     def met(table: pa.Table) -> pa.Table:
-        tokens, ids = (np.frombuffer(b"".join(table[c].to_pylist()), kind) for c, kind in (("tokens", np.uint64), ("ids", np.int64)))
+        tokens, ids = (np.frombuffer(b"".join(table[c].to_pylist()), kind) for c, kind in (("tokens", np.uint32), ("ids", np.int64)))
         order = np.lexsort((ids, tokens))
         tokens, ids = tokens[order], ids[order]
         start = np.flatnonzero(np.r_[True, tokens[1:] != tokens[:-1]])
         size = np.diff(np.r_[start, len(tokens)])
         pairs = np.stack([np.repeat(ids[start], size), ids])[:, np.repeat(size > 1, size)]
-        pairs = np.unique(pairs, axis=1)
-        return pa.table({"leader": pairs[0], "id": pairs[1]})
-
-    meetings = equal.select("first", "rare").mapInArrow(dealt, "slot long, tokens binary, ids binary").groupBy("slot").applyInArrow(met, "leader long, id long").distinct()
+        order = np.lexsort(pairs)
+        pairs = pairs[:, order]
+        new = np.flatnonzero(np.r_[True, (pairs[:, 1:] != pairs[:, :-1]).any(axis=0)][: pairs.shape[1]])
+        return pa.table({"leader": pairs[0, new], "id": pairs[1, new], "shared": np.diff(np.r_[new, pairs.shape[1]])})
+
+    dealt_rare = equal.select("first", "rare").mapInArrow(dealt, "slot long, tokens binary, ids binary")
+    met_at = dealt_rare.groupBy("slot").applyInArrow(met, "leader long, id long, shared long")
+    met_at = met_at.groupBy("id").agg(F.sum("shared").alias("shared"), F.collect_set("leader").alias("leaders"))
+    least = F.floor(1 + F.floor(F.col("n") * percent / 100) / 20)  # for the smallest set that could be similar
+    meetings = met_at.join(equal.select(F.col("first").alias("id"), "n"), "id").where(F.col("shared") >= least).select("id", F.explode("leaders").alias("leader")).distinct()
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         leader, matrix, ids = None, TokenGroupMatrix(percent), []
