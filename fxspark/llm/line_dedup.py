@@ -18,10 +18,12 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxspark.llm.text import mix
+from fxspark.llm.text import byte_slices, mix
 
 #: Most bits in one filter (128 MB), and bits in each part of it that one task merges.
 MAX_BITS, PART_BITS = 1 << 30, 1 << 23
+#: Text that is split into lines at once.
+SPLIT_BYTES = 4 << 20
 BLANK = " \t\n\x0b\x0c\r"
 
 
@@ -50,7 +52,7 @@ def _seen_again(docs: DataFrame, text: str, min_chars: int, bits: int) -> np.nda
     """The filter of keys that at least two documents hold, one bit a position."""
 
     def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in byte_slices(batches, text, SPLIT_BYTES):
             own = [{xxhash.xxh3_64_intdigest(k) for _, k in line_keys(t, min_chars) if k} for t in batch[0].to_pylist()]
             hashes = np.fromiter((h for keys in own for h in keys), np.uint64)
             hashes, counts = np.unique(hashes, return_counts=True)
@@ -102,7 +104,7 @@ def dedup_lines(docs: DataFrame, *, min_chars: int = 20, min_docs: int = 3, id:
     again = spark.sparkContext.broadcast(_seen_again(known, "text", min_chars, bits))
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in byte_slices(batches, "text", SPLIT_BYTES):
             rows, keys = [], []
             for i, t in enumerate(batch["text"].to_pylist()):
                 own = {k for _, k in line_keys(t, min_chars) if k}
@@ -120,7 +122,7 @@ def dedup_lines(docs: DataFrame, *, min_chars: int = 20, min_docs: int = 3, id:
     joined = docs.join(drops.withColumnRenamed("id", "__id"), F.col(id) == F.col("__id"), "left").drop("__id")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in byte_slices(batches, text, SPLIT_BYTES):
             texts, lines, dropped = [], [], []
             for t, drop in zip(batch[text].to_pylist(), batch["__drop"].to_pylist(), strict=True):
                 n = (t or "").count("\n") + 1

@@ -17,13 +17,15 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fxspark.llm.text import byte_slices
+
 #: Labelled documents of each class that the model is fitted to, and parts that they are split into for the curve.
 SAMPLE, FOLDS = 4000, 5
 DICTIONARY_BYTES = 2048
 HEAD, TAIL = b"<0aZ9qW7xK3mV5>", bytes(range(9))
 #: Differences above this count as this.
 MOST = 8
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
 
 
 def _words(text: str | None) -> list[str]:
@@ -55,10 +57,10 @@ class ToxicityModel:
     ordinary: bytes
     weights: np.ndarray
 
-    def features(self, texts: Iterable[str | None]) -> np.ndarray:
-        """Per text: logarithms of how many words reach each difference, and of how many there are."""
+    def features(self, texts: Iterable[str | None], known: dict[str, int] | None = None) -> np.ndarray:
+        """Per text: logarithms of how many words reach each difference, and of how many there are. ``known`` keeps words between calls."""
         toxic, ordinary = _compressor(self.toxic), _compressor(self.ordinary)
-        known: dict[str, int] = {}
+        known = {} if known is None else known
         out = []
         for text in texts:
             row = [0] * (MOST + 2)
@@ -77,8 +79,8 @@ class ToxicityModel:
         counts[:, : MOST + 1] = np.cumsum(counts[:, MOST::-1], axis=1)[:, ::-1]
         return np.hstack([np.log1p(counts[:, 1:]), np.ones((len(counts), 1))])
 
-    def scores(self, texts: Iterable[str | None]) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.features(texts) @ self.weights, -500, 500)))
+    def scores(self, texts: Iterable[str | None], known: dict[str, int] | None = None) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(self.features(texts, known) @ self.weights, -500, 500)))
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, share: np.ndarray, ridge: float = 0.01) -> np.ndarray:
@@ -144,8 +146,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text: str = "text",
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column(column, pa.array(shared.value.scores(batch[text].to_pylist()), pa.float64()))
+        known: dict[str, int] = {}
+        for batch in byte_slices(batches, text):
+            yield batch.append_column(column, pa.array(shared.value.scores(batch[text].to_pylist(), known), pa.float64()))
 
     return docs.mapInArrow(scored, docs.withColumn(column, F.lit(0.0)).schema)
 
