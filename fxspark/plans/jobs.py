@@ -238,15 +238,18 @@ def backfill_metrics(store: RateStore, forecast_log: DataFrame | None = None, cl
 def write_features(store: RateStore, currencies_touched: DataFrame | None = None, clean: DataFrame | None = None) -> DataFrame:
     """Rebuild the feature tables, one partition per currency's table.
 
-    With ``currencies_touched`` only those currencies' tables are rewritten;
-    otherwise every table is replaced in full. ``clean`` defaults to the
-    store's clean series.
+    With ``currencies_touched`` only the tables that hold those currencies are
+    rewritten, each with every currency whose code names it; otherwise, and if
+    the store has no features yet, every table is replaced in full. ``clean``
+    defaults to the store's clean series.
     """
     clean = store_clean(store) if clean is None else clean
-    if currencies_touched is None:
+    if currencies_touched is None or store.read("features").isEmpty():
         store.replace("features", feature_ops.features(clean), materialize=False)
     else:
-        clean = clean.join(currencies_touched.select("currency_id").distinct(), "currency_id", "left_semi")
+        named = store.read("currencies").join(currencies_touched.select("currency_id").distinct(), "currency_id", "left_semi")
+        tables = named.select(feature_ops.feature_table_name(F.col("currency")).alias("touched")).distinct()
+        clean = clean.join(tables, feature_ops.feature_table_name(F.col("currency")) == F.col("touched"), "left_semi")
         store.replace_partitions("features", feature_ops.features(clean), materialize=False)
     return store.read("features")
 
@@ -284,8 +287,8 @@ def daily_run(store: RateStore, responses: DataFrame, run_date) -> DataFrame:
     upsert_rates(store, candidates)
     appended = append_forecasts(store, run_date)
     append_metrics(store, run_date)
-    # Only the currencies loaded today have new or corrected rows; their
-    # tables are rewritten and every other table is left as it is.
+    # Only the currencies loaded today have new or corrected rows; the tables
+    # that hold them are rewritten and every other table is left as it is.
     write_features(store, candidates.select("currency_id"))
     refresh_snapshots(store)
     return appended.select("run_date", "date", "currency_id", "rate")

@@ -386,38 +386,36 @@ def daily_run(spark: SparkSession, tables_dir: str, run_date="2024-09-01") -> Da
 
 
 
-FEED = "api_responses.parquet"
+def _feed(tables_dir: str) -> str:
+    """The landed responses as a path pattern: a stream reads what it matches, be it one file or a folder of files."""
+    return f"{tables_dir}/api_responses.parque[t]"
 
 
 def stream_ingest_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_work_dir(spark, "stream-ingest-rates")
     t = Tables(spark, tables_dir)
-    return streams.stream_ingest_rates(
-        spark, tables_dir, f"{root}/out", f"{root}/checkpoint", t.currencies, file_name=FEED
-    )
+    return streams.stream_ingest_rates(spark, _feed(tables_dir), f"{root}/out", f"{root}/checkpoint", t.currencies)
 
 
 def stream_latest_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_work_dir(spark, "stream-latest-rates")
     t = Tables(spark, tables_dir)
-    return streams.stream_latest_rates(
-        spark, tables_dir, f"{root}/out", f"{root}/checkpoint", t.currencies, file_name=FEED
-    )
+    return streams.stream_latest_rates(spark, _feed(tables_dir), f"{root}/out", f"{root}/checkpoint", t.currencies)
 
 
 def stream_response_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_work_dir(spark, "stream-response-counts")
-    return streams.stream_response_counts(spark, tables_dir, f"{root}/out", f"{root}/checkpoint", file_name=FEED)
+    return streams.stream_response_counts(spark, _feed(tables_dir), f"{root}/out", f"{root}/checkpoint")
 
 
 def stream_dedupe_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_work_dir(spark, "stream-dedupe-responses")
-    return streams.stream_dedupe_responses(spark, tables_dir, f"{root}/out", f"{root}/checkpoint", file_name=FEED)
+    return streams.stream_dedupe_responses(spark, _feed(tables_dir), f"{root}/out", f"{root}/checkpoint")
 
 
 def incremental_catchup(spark: SparkSession, tables_dir: str) -> DataFrame:
     store, _ = _store(spark, tables_dir, "incremental-catchup")
-    return streams.incremental_catchup(spark, tables_dir, store, f"{store.root}/_checkpoint", file_name=FEED)
+    return streams.incremental_catchup(spark, _feed(tables_dir), store, f"{store.root}/_checkpoint")
 
 
 # --- single metrics ----------------------------------------------------------------

@@ -15,6 +15,7 @@ import sys
 import time
 import urllib.error
 import urllib.request
+import uuid
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -123,6 +124,18 @@ def fetch_responses(plan: DataFrame, transport, parallelism: int = 8, landing_pa
     return landed.select(*columns)
 
 
+def whole_json(body: Column) -> Column:
+    """The body as a variant, or null unless it is exactly one JSON value.
+
+    The parser stops after the first value and ignores what follows it. Inside
+    an array, with a mark as the next element, anything after the value either
+    breaks the array or moves the mark.
+    """
+    mark = uuid.uuid4().hex
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{mark}"]')))
+    return F.when(F.try_variant_get(listed, "$[1]", "string") == mark, F.try_variant_get(listed, "$[0]", "variant"))
+
+
 def _is_object(payload: Column, path: str) -> Column:
     """Whether the JSON value at ``path`` is an object (casting to an empty
     struct succeeds for objects only, without copying their fields)."""
@@ -171,9 +184,7 @@ def route_responses(responses: DataFrame) -> DataFrame:
     The body is parsed once into a variant ``payload`` column, which routing
     and flattening both read.
     """
-    parsed = responses.select(
-        "run_date", "endpoint", "status", "body", "fetched_at", F.try_parse_json("body").alias("payload")
-    )
+    parsed = responses.select("run_date", "endpoint", "status", "body", "fetched_at", whole_json(F.col("body")).alias("payload"))
     kind, reason = route_column(F.col("status"), F.col("payload"))
     return parsed.select("*", kind.alias("kind"), reason.alias("reason"))
 
@@ -186,14 +197,22 @@ def ingest_rates(routed: DataFrame) -> DataFrame:
     body a second time.
     """
     is_rates = F.col("kind") == "rates"
-    entries = F.when(is_rates, F.try_variant_get("payload", "$.rates", "map<string,double>"))
+    entries = F.when(is_rates, F.try_variant_get("payload", "$.rates", "map<string,variant>"))
+    is_number = F.schema_of_variant("value").rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
     return routed.select(
         "run_date",
         "endpoint",
         "fetched_at",
         F.when(is_rates, F.try_variant_get("payload", "$.date", "string")).alias("date"),
-        F.explode(entries).alias("currency", "rate"),
-    ).select("run_date", "endpoint", "fetched_at", "currency", "date", "rate")
+        F.explode(entries).alias("currency", "value"),
+    ).select(
+        "run_date",
+        "endpoint",
+        "fetched_at",
+        "currency",
+        "date",
+        F.when(is_number, F.try_variant_get("value", "$", "double")).alias("rate"),
+    )
 
 
 def symbol_listings(routed: DataFrame) -> DataFrame:
@@ -234,7 +253,7 @@ def response_rejects(routed: DataFrame, currencies: DataFrame) -> DataFrame:
         "fetched_at",
         "reason",
         F.when(F.col("reason") == "http_status", F.concat(F.lit("status "), F.col("status").cast("string")))
-        .otherwise(F.substring("body", 1, 200))
+        .otherwise(F.col("body"))
         .alias("detail"),
     )
     entries = ingest_rates(routed).withColumn("rate_date", strict_iso_date(F.col("date")))
