@@ -25,6 +25,7 @@ def byte_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLI
         for start, end in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
             if end > start:
                 yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()  # else a worker keeps what its largest batch took
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
