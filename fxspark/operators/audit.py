@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxspark.functions.dates import utc_date
-from fxspark.functions.joins import lookup
 from fxspark.functions.rates import nan_to_null
 
 # Checked keys per table, as (table name, key columns).
@@ -57,23 +56,15 @@ def audit_orphans(currencies: DataFrame, rate_history: DataFrame, forecast_log:
     ids = currencies.select("currency_id")
     codes = currencies.select("currency")
 
-    def by_id(name: str, df: DataFrame) -> DataFrame:
-        return (
-            df.select("currency_id")
-            .where(F.col("currency_id").isNotNull())
-            .join(ids, "currency_id", "left_anti")
-            .groupBy("currency_id")
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(name).alias("table_name"), F.col("currency_id").cast("string").alias("reference"), "rows")
-        )
+    def missing(name: str, df: DataFrame, key: str, known: DataFrame) -> DataFrame:
+        # Counted before the join, so a reference shared by many rows moves as one.
+        counted = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+        absent = counted.join(known, key, "left_anti")
+        return absent.select(F.lit(name).alias("table_name"), F.col(key).cast("string").alias("reference"), "rows")
 
-    staged = (
-        lookup(staged_rates.select("currency"), codes, "currency", "left_anti")
-        .groupBy("currency")
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.lit("staged_rates").alias("table_name"), F.col("currency").alias("reference"), "rows")
-    )
-    return by_id("rate_history", rate_history).unionByName(by_id("forecast_log", forecast_log)).unionByName(staged)
+    rates = missing("rate_history", rate_history, "currency_id", ids)
+    forecasts = missing("forecast_log", forecast_log, "currency_id", ids)
+    return rates.unionByName(forecasts).unionByName(missing("staged_rates", staged_rates, "currency", codes))
 
 
 def duplicate_rates_report(rate_history: DataFrame) -> DataFrame:

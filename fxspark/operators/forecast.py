@@ -19,22 +19,15 @@ LOOKBACK_DAYS = 30
 TUNE_LOOKBACKS = (7, 14, 30, 60, 90)
 
 
-def _known(rate_history: DataFrame, currencies: DataFrame, as_of=None) -> DataFrame:
-    """Keyed rate rows whose currency is in the dimension (the clean series'
-    dates), without deduplication, which dates and spans do not need."""
-    date_filter = None if as_of is None else F.col("rate_date") <= as_of_date(as_of)
-    return keyed_rates(rate_history, date_filter).join(
-        currencies.select("currency_id"), "currency_id", "left_semi"
-    )
-
-
 def as_of_date(as_of) -> Column:
     return as_date(as_of)
 
 
 def anchor_frame(rate_history: DataFrame, currencies: DataFrame, as_of=None) -> DataFrame:
     """One row: the greatest clean rate date, optionally on or before ``as_of``."""
-    return _known(rate_history, currencies, as_of).agg(F.max("rate_date").alias("anchor_date"))
+    date_filter = None if as_of is None else F.col("rate_date") <= as_of_date(as_of)
+    last = keyed_rates(rate_history, date_filter).groupBy("currency_id").agg(F.max("rate_date").alias("last_date"))
+    return last.join(currencies.select("currency_id"), "currency_id", "left_semi").agg(F.max("last_date").alias("anchor_date"))
 
 
 def anchor_column(rate_history: DataFrame, currencies: DataFrame, as_of=None) -> Column:

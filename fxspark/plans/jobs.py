@@ -47,16 +47,16 @@ def compact(rate_history: DataFrame, currencies: DataFrame) -> DataFrame:
 def seed_store(store: RateStore, tables: Tables, datasets=("currencies", "rates")) -> RateStore:
     """Migrate existing tables into the store's datasets."""
     if "currencies" in datasets:
-        store.replace("currencies", tables.currencies.select("currency_id", "currency"), materialize=False)
+        store.replace("currencies", tables.currencies.select("currency_id", "currency"))
     if "rates" in datasets:
-        store.replace("rates", compact(tables.rate_history, tables.currencies), materialize=False)
+        store.replace("rates", compact(tables.rate_history, tables.currencies))
     if "staging" in datasets:
-        store.replace("staging", tables.staged_rates, materialize=False)
+        store.replace("staging", tables.staged_rates)
     if "forecasts" in datasets:
-        store.replace("forecasts", tables.forecast_log, materialize=False)
+        store.replace("forecasts", tables.forecast_log)
     if "metrics" in datasets:
         metrics = scoring.backfill_metrics(tables.forecast_log, clean_ops.clean_rates(tables.rate_history, tables.currencies))
-        store.replace("metrics", metrics, materialize=False)
+        store.replace("metrics", metrics)
     return store
 
 
@@ -65,11 +65,11 @@ def compact_rates(store: RateStore, rate_history: DataFrame | None = None, curre
 
     By default the store's own rates are compacted in place; given
     ``rate_history`` (and optionally ``currencies``), that history becomes the
-    store. The new rows are checkpointed before the old files are replaced.
+    store. Until the new rows are complete, readers see the old ones.
     """
     source = store.read("rates") if rate_history is None else rate_history
     dims = store.read("currencies") if currencies is None else currencies
-    store.replace("rates", compact(source, dims), materialize=rate_history is None)
+    store.replace("rates", compact(source, dims))
     return store.read("rates")
 
 
@@ -113,12 +113,17 @@ def create_store(store: RateStore, responses: DataFrame) -> DataFrame:
 
 # --- responses, staging and rate upserts ---------------------------------------
 
+def run_dates_of(rows: DataFrame) -> list:
+    """The run dates of ``rows``: a set of calendar days, small whatever the data size."""
+    return [r[0] for r in rows.select("run_date").distinct().collect()]
+
+
 def write_rejects(store: RateStore, routed: DataFrame, include_entries: bool = True) -> None:
     """Write the rejects of routed responses under their run dates."""
     rejects = api.response_rejects(routed, store.read("currencies"))
     if not include_entries:
         rejects = rejects.where(F.col("reason").isin("http_status", "bad_json", "api_error"))
-    store.replace_partitions("rejects", rejects)
+    store.replace_partitions("rejects", rejects, values=run_dates_of(routed))
 
 
 def stage_rates(store: RateStore, responses: DataFrame, run_dates=None) -> DataFrame:
@@ -128,9 +133,9 @@ def stage_rates(store: RateStore, responses: DataFrame, run_dates=None) -> DataF
     rows = api.ingest_rates(api.route_responses(responses)).select(
         "run_date", "currency", "date", F.col("rate").alias("rates"), "fetched_at"
     )
-    store.replace_partitions("staging", rows, materialize=False)
-    runs = rows.select("run_date").distinct()
-    return store.read("staging").join(runs, "run_date", "left_semi")
+    runs = run_dates_of(responses)
+    store.replace_partitions("staging", rows, values=runs)
+    return store.read("staging").where(F.col("run_date").isin(runs) | F.col("run_date").isNull())
 
 
 def upsert_rates(store: RateStore, candidates: DataFrame) -> None:
@@ -167,7 +172,7 @@ def load_rates(store: RateStore) -> DataFrame:
     """Merge the staging dataset into the rate store and clear what was loaded."""
     staged = store.read("staging").checkpoint(eager=True)
     currencies = store.read("currencies")
-    store.replace_partitions("staged_rejects", staging.staged_rejects(staged, currencies))
+    store.replace_partitions("staged_rejects", staging.staged_rejects(staged, currencies), values=run_dates_of(staged))
     resolved = staging.resolve_staged_rates(staged, currencies)
     upsert_rates(store, resolved.select(*RATE_COLUMNS))
     loaded_runs = staged.select("run_date").distinct()
@@ -245,7 +250,7 @@ def write_features(store: RateStore, currencies_touched: DataFrame | None = None
     """
     clean = store_clean(store) if clean is None else clean
     if currencies_touched is None or store.read("features").isEmpty():
-        store.replace("features", feature_ops.features(clean), materialize=False)
+        store.replace("features", feature_ops.features(clean))
     else:
         named = store.read("currencies").join(currencies_touched.select("currency_id").distinct(), "currency_id", "left_semi")
         tables = named.select(feature_ops.feature_table_name(F.col("currency")).alias("touched")).distinct()
@@ -265,9 +270,9 @@ def refresh_snapshots(
     currencies = store.read("currencies") if currencies is None else currencies
     metrics = store.read("metrics") if metrics is None else metrics
     latest = forecast_ops.next_day_forecast(rates, currencies)
-    store.replace("latest_forecast", latest, materialize=False)
+    store.replace("latest_forecast", latest)
     report = scoring.metrics_report(metrics, currencies)
-    store.replace("metrics_report", report, materialize=False)
+    store.replace("metrics_report", report)
     return store.read("latest_forecast")
 
 
@@ -296,18 +301,18 @@ def daily_run(store: RateStore, responses: DataFrame, run_date) -> DataFrame:
 
 def rebuild_store(store: RateStore, tables: Tables) -> DataFrame:
     """Rebuild the rate store from history, stuck staging and all landed responses."""
-    store.replace("currencies", tables.currencies.select("currency_id", "currency"), materialize=False)
+    store.replace("currencies", tables.currencies.select("currency_id", "currency"))
     routed = api.route_responses(tables.api_responses).checkpoint(eager=True)
     currencies = load_currencies(store, routed)
-    history = clean_ops.keyed_rates(tables.rate_history).join(
-        currencies.select("currency_id"), "currency_id", "left_semi"
-    )
+    history = clean_ops.keyed_rates(tables.rate_history)
     staged = staging.resolve_staged_rates(tables.staged_rates, currencies).select(*RATE_COLUMNS)
     landed = landed_candidates(routed, currencies)
     store.replace_partitions("staged_rejects", staging.staged_rejects(tables.staged_rates, currencies), materialize=False)
     write_rejects(store, routed)
-    merged = clean_ops.dedupe_latest(history.unionByName(staged).unionByName(landed)).select(*RATE_COLUMNS)
-    store.replace("rates", merged, materialize=False)
+    # Polls of a day collapse to one row before the join, so a code polled all day loads no single task.
+    daily = clean_ops.dedupe_latest(history.unionByName(staged).unionByName(landed))
+    merged = daily.join(currencies.select("currency_id"), "currency_id", "left_semi").select(*RATE_COLUMNS)
+    store.replace("rates", merged)
     backfill_forecasts(store)
     backfill_metrics(store)
     write_features(store)

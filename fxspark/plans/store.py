@@ -1,18 +1,24 @@
 """The Parquet rate store: declared datasets under one root folder.
 
 Each dataset has a declared schema and partition columns. Reading a dataset
-that was never written gives an empty frame with its schema. Writes that
-replace part of a dataset use dynamic partition overwrite, so only the
-partitions present in the written frame are replaced; a frame that reads the
-same dataset is checkpointed first, so the new rows are complete before any
-old file is replaced.
+that was never written gives an empty frame with its schema.
+
+Replacing a whole dataset writes a new version folder beside the current one.
+Readers follow the newest version with a completion marker, so a write that
+fails part way changes nothing, and running readers keep the version they
+opened. Superseded versions stay until the storage's retention removes them.
+
+Replacing part of a dataset uses dynamic partition overwrite within the
+current version; a frame that reads the same dataset is checkpointed first, so
+the new rows are complete before any old file is replaced.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,33 +61,38 @@ class RateStore:
     def schema(self, name: str) -> T.StructType:
         return DATASETS[name][0]
 
-    def _scan(self, name: str) -> DataFrame | None:
-        """The dataset's files read with its schema, or None if never written."""
-        schema, _ = DATASETS[name]
-        try:
-            return self.spark.read.schema(schema).parquet(self.path(name))
-        except AnalysisException as err:
-            if err.getCondition() == "PATH_NOT_FOUND":
-                return None
-            raise
+    def _versions(self, name: str) -> list[str]:
+        """Names of the dataset's complete versions, oldest first."""
+        pattern = self._hadoop_path(f"{self.path(name)}/_complete/*")
+        found = pattern.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).globStatus(pattern)
+        return sorted(status.getPath().getName() for status in found or ())
+
+    def _hadoop_path(self, path: str):
+        return self.spark._jvm.org.apache.hadoop.fs.Path(path)
+
+    def _current(self, name: str) -> str | None:
+        """The folder that holds the dataset's rows, or None if never written."""
+        versions = self._versions(name)
+        return f"{self.path(name)}/{versions[-1]}" if versions else None
 
     def exists(self, name: str) -> bool:
-        return self._scan(name) is not None
+        return self._current(name) is not None
 
     def read(self, name: str) -> DataFrame:
         schema, _ = DATASETS[name]
-        df = self._scan(name)
-        if df is None:
+        current = self._current(name)
+        if current is None:
             return self.spark.createDataFrame([], schema)
+        df = self.spark.read.schema(schema).parquet(current)
         return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
     def _writer(self, name: str, df: DataFrame):
         schema, parts = DATASETS[name]
         ordered = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
         if parts:
-            # One writer task per partition value keeps the file count at one
-            # file per partition instead of one per task and partition.
-            ordered = ordered.repartition(*parts)
+            # A small partition value is written by one task as one file; a
+            # large one is split over several tasks at run time.
+            ordered = ordered.hint("rebalance", *parts)
         writer = ordered.write.format("parquet")
         if parts:
             writer = writer.partitionBy(*parts)
@@ -90,30 +101,45 @@ class RateStore:
     def create(self, name: str) -> None:
         """Create an empty dataset with its declared schema, if missing."""
         if not self.exists(name):
-            schema, _ = DATASETS[name]
-            self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self.path(name))
-
-    def replace(self, name: str, df: DataFrame, materialize: bool = True) -> None:
-        """Replace the whole dataset with ``df``.
-
-        With ``materialize`` (needed when ``df`` reads this dataset) the rows
-        are checkpointed first, so the new data is complete before the writer
-        clears the old files.
+            self.replace(name, self.spark.createDataFrame([], self.schema(name)))
+
+    def replace(self, name: str, df: DataFrame) -> None:
+        """Replace the whole dataset with ``df``, which may read the dataset itself."""
+        versions = self._versions(name)
+        number = int(versions[-1].split("-")[0]) + 1 if versions else 1
+        version = f"{number:010d}-{uuid.uuid4().hex[:12]}"
+        self._writer(name, df).parquet(f"{self.path(name)}/{version}")
+        marker = self._hadoop_path(f"{self.path(name)}/_complete/{version}")
+        marker.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).create(marker).close()
+
+    def replace_partitions(self, name: str, df: DataFrame, materialize: bool = True, values: Iterable | None = None) -> None:
+        """Replace the partitions that ``df`` has rows for.
+
+        ``values`` names the partition values that ``df`` stands for: those
+        without rows in it are emptied. They are dates, listed on the driver.
         """
-        if materialize:
-            df = df.checkpoint(eager=True)
-        self._writer(name, df).mode("overwrite").parquet(self.path(name))
-
-    def replace_partitions(self, name: str, df: DataFrame, materialize: bool = True) -> None:
-        """Replace only the partitions that ``df`` has rows for."""
-        if materialize:
+        current = self._current(name)
+        if current is None:
+            self.replace(name, df)
+            return
+        if materialize or values is not None:
             df = df.checkpoint(eager=True)
-        (
-            self._writer(name, df)
-            .mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path(name))
-        )
+        self._writer(name, df).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(current)
+        if values is None:
+            return
+        schema, (part,) = DATASETS[name]
+        values = set(values)
+        listed = F.col(part).isin([v for v in values if v is not None]) | F.col(part).isNull()
+        written = {r[0] for r in df.select(F.col(part)).distinct().collect()}
+        held = {r[0] for r in self.read(name).where(listed).select(part).distinct().collect()}
+        nothing = self.spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != part]))
+        for value in (held & values) - written:
+            folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+            nothing.write.mode("overwrite").parquet(f"{current}/{part}={folder}")
 
     def append(self, name: str, df: DataFrame) -> None:
-        self._writer(name, df).mode("append").parquet(self.path(name))
+        current = self._current(name)
+        if current is None:
+            self.replace(name, df)
+        else:
+            self._writer(name, df).mode("append").parquet(current)

@@ -296,7 +296,8 @@ def write_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compact_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     store, t = _store(spark, tables_dir, "compact-rates", ("currencies",))
-    return jobs.compact_rates(store, t.rate_history)
+    store.append("rates", t.rate_history)
+    return jobs.compact_rates(store)
 
 
 def append_forecasts(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:

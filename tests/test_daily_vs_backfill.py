@@ -19,8 +19,8 @@ RATES = {"USD": [1.0] * 6, "EUR": [1.0, 2.0, 6.0, 1.0, 5.0, 4.0], "GBP": [2.0, 4
 def test_daily_runs_equal_backfills(spark):
     store = RateStore(spark, tempfile.mkdtemp(prefix="fxspark-daily-"))
     history = [(c, day(11, 4 + i), RATES[c][i]) for c in CODES for i in range(2) if RATES[c][i] is not None]
-    store.replace("currencies", currencies_df(spark, CODES), materialize=False)
-    store.replace("rates", jobs.compact(history_df(spark, history, CODES), currencies_df(spark, CODES)), materialize=False)
+    store.replace("currencies", currencies_df(spark, CODES))
+    store.replace("rates", jobs.compact(history_df(spark, history, CODES), currencies_df(spark, CODES)))
     # Made-up landed answers, one per code and day, in the service's payload shape.
     landed = []
     for i in range(2, 6):

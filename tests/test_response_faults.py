@@ -35,9 +35,9 @@ def test_only_one_whole_object_with_numbers_loads(spark):
 
 def test_currencies_that_share_a_feature_table_keep_their_features(spark):
     store = RateStore(spark, new_work_dir(spark, "features"))
-    store.replace("currencies", spark.createDataFrame([(1, "EUR"), (2, "eur"), (3, "GBP")], schemas.CURRENCIES), materialize=False)
+    store.replace("currencies", spark.createDataFrame([(1, "EUR"), (2, "eur"), (3, "GBP")], schemas.CURRENCIES))
     rates = [(date(2024, 8, 31), k, 1.0 + k, NOW) for k in (1, 2, 3)]
-    store.replace("rates", spark.createDataFrame(rates, "rate_date date, currency_id long, rate double, fetched_at timestamp"), materialize=False)
+    store.replace("rates", spark.createDataFrame(rates, "rate_date date, currency_id long, rate double, fetched_at timestamp"))
     body = '{"success": true, "date": "2024-09-01", "rates": {"EUR": 2.5}}'
     for _ in range(2):  # the first run finds no features and writes all
         jobs.daily_run(store, landed(spark, [body]), "2024-09-01")

@@ -35,8 +35,8 @@ def _response(run_date, code, payload_date, rate, minute, status=200):
 def seeded(spark):
     store = _store(spark, "jobs")
     history = [(c, day(11, d), float(i + d)) for i, c in enumerate(CODES) for d in (4, 5, 6)]
-    store.replace("currencies", currencies_df(spark, CODES), materialize=False)
-    store.replace("rates", jobs.compact(history_df(spark, history, CODES), currencies_df(spark, CODES)), materialize=False)
+    store.replace("currencies", currencies_df(spark, CODES))
+    store.replace("rates", jobs.compact(history_df(spark, history, CODES), currencies_df(spark, CODES)))
     return store
 
 

@@ -44,8 +44,8 @@ def _land(responses, folder, parts):
 def _seeded(spark):
     store = RateStore(spark, tempfile.mkdtemp(prefix="fxspark-stream-"))
     history = [(c, day(11, d), float(d)) for c in CODES for d in (4, 5)]
-    store.replace("currencies", currencies_df(spark, CODES), materialize=False)
-    store.replace("rates", jobs.compact(history_df(spark, history, CODES), currencies_df(spark, CODES)), materialize=False)
+    store.replace("currencies", currencies_df(spark, CODES))
+    store.replace("rates", jobs.compact(history_df(spark, history, CODES), currencies_df(spark, CODES)))
     return store
 
 
