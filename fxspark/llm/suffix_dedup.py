@@ -18,7 +18,7 @@ from fxspark.llm.suffix_array import repeated_windows
 from fxspark.llm.text import byte_grams, byte_slices, utf8
 
 #: Bytes of an anchor, bytes of text for each part in which anchors are compared, and bytes that one suffix array sorts.
-ANCHOR, EXCHANGED_BYTES, SORTED_BYTES = 20, 16 << 20, 1 << 20
+ANCHOR, EXCHANGED_BYTES, SORTED_BYTES = 20, 16 << 20, 2 << 20
 
 
 def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -102,44 +102,51 @@ def _runs(starts: np.ndarray, length: int, joined: int | None = None) -> tuple[n
     return starts[new], starts[np.r_[new[1:], len(starts)] - 1] + length
 
 
-class _Home:
-    """Text that arrived so far: what no smaller document holds is kept to compare with what comes later."""
+class _Arrived:
+    """Text that arrived so far, by home: what no smaller document holds is kept to compare with what comes later."""
 
     def __init__(self, length: int) -> None:
         self.length = length
+        self.home: int | None = None
         self.kept: list[tuple[int, np.ndarray]] = []
-        self.new: list[tuple[int, int, int, np.ndarray]] = []
+        self.new: list[tuple[int, int, int, int, np.ndarray]] = []
         self.copies: dict[bytes, int] = {}
         self.size = 0
 
-    def add(self, id: int, key: int, start: int, piece: bytes) -> list[tuple[int, int, int, int]]:
+    def add(self, home: int, id: int, key: int, start: int, piece: bytes) -> list[tuple[int, int, int, int]]:
         """Take a piece in; one that a smaller document sent before is covered as a whole."""
+        out = self.covered() if self.size >= SORTED_BYTES else []
+        if home != self.home:  # equal windows have one home, so later pieces don't need what is kept of the last one
+            self.home, self.kept = home, []
+            if not self.new:
+                self.copies = {}
         if self.copies.setdefault(piece, id) < id:
-            return [(id, key, start, start + len(piece))]
-        self.new.append((id, key, start, np.frombuffer(piece, np.uint8)))
+            return [*out, (id, key, start, start + len(piece))]
+        self.new.append((home, id, key, start, np.frombuffer(piece, np.uint8)))
         self.size += len(piece)
-        return []
+        return out
 
     def covered(self) -> list[tuple[int, int, int, int]]:
-        """Sort all suffixes, and return the spans of new pieces whose windows start in a smaller document."""
-        texts = [*(k[1] for k in self.kept), *(n[3] for n in self.new)]
+        """Sort the suffixes of all homes at once, and return the spans of new pieces whose windows start in a smaller document."""
+        texts = [*(k[1] for k in self.kept), *(n[4] for n in self.new)]
         starts, groups = repeated_windows(texts, self.length)
         edges = np.cumsum([0, *(len(t) + 1 for t in texts)])
         text = np.searchsorted(edges, starts, side="right") - 1
-        owners = np.array([*(k[0] for k in self.kept), *(n[0] for n in self.new)], np.int64)
+        owners = np.array([*(k[0] for k in self.kept), *(n[1] for n in self.new)], np.int64)
         out, gone = [], starts[:0]
         if len(starts):
             new = np.flatnonzero(np.r_[True, groups[1:] != groups[:-1]])
             first = np.repeat(np.minimum.reduceat(owners[text], new), np.diff(np.r_[new, len(groups)]))
             gone = np.sort(starts[(owners[text] > first)])
         cuts = np.searchsorted(gone, edges)
-        for k, (id, key, start, piece) in enumerate(self.new, len(self.kept)):
+        for k, (home, id, key, start, piece) in enumerate(self.new, len(self.kept)):
             own = gone[cuts[k] : cuts[k + 1]] - edges[k]
             if len(own):
                 out += [(id, key, start + a, start + b) for a, b in zip(*(x.tolist() for x in _runs(own, self.length)), strict=True)]
-            left = np.flatnonzero(np.bincount(own, minlength=len(piece) - self.length + 1) == 0)
-            if len(left):
-                self.kept += [(id, piece[a:b]) for a, b in zip(*_runs(left, self.length, joined=1), strict=True)]
+            if home == self.home:
+                left = np.flatnonzero(np.bincount(own, minlength=len(piece) - self.length + 1) == 0)
+                if len(left):
+                    self.kept += [(id, piece[a:b]) for a, b in zip(*_runs(left, self.length, joined=1), strict=True)]
         self.new, self.size = [], 0
         return out
 
@@ -170,20 +177,15 @@ def repeated_spans(docs: DataFrame, *, length: int, id: str, text: str) -> DataF
                 yield pa.record_batch([pa.array(c) for c in zip(*out, strict=True)], ["home", "id", "key", "start", "piece"])
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        home, last = _Home(length), None
+        arrived = _Arrived(length)
         kind = pa.schema([(c, pa.int64()) for c in ("id", "key", "start", "end")])
         for batch in batches:
             out: list[tuple[int, int, int, int]] = []
-            for own, *piece in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if home.size >= SORTED_BYTES or own != last and home.kept:
-                    out += home.covered()
-                    if own != last:
-                        home = _Home(length)
-                last = own
-                out += home.add(*piece)
+            for piece in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                out += arrived.add(*piece)
             if out:
                 yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*out, strict=True)], schema=kind)
-        if out := home.covered():
+        if out := arrived.covered():
             yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*out, strict=True)], schema=kind)
 
     pieces = texts.join(_shared_anchors(texts, length), ["id", "key"]).mapInArrow(cut, "home long, id long, key long, start long, piece binary")
