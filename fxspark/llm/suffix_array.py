@@ -32,9 +32,22 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     top = n - 1
     while top > 0:
         here = group[order[top]]
+        if here == top:  # most groups hold one suffix, which moves one at most
+            s = order[top]
+            left = s - 1
+            while left >= 0 and group[left] >= here:
+                left = previous[left]
+            previous[s] = left
+            top -= 1
+            if left >= 0 and (count := size[old := group[left]]) > 1:
+                to, at = old + count - 1, place[left]
+                other = order[to]
+                order[to], order[at] = left, other
+                place[left], place[other] = to, at
+                size[old], size[to], group[left] = count - 1, 1, to
+            continue
         members = order[here : top + 1]
-        if len(members) > 1:
-            members.sort()
+        members.sort()
         pointed: dict[int, int] = {}
         for s in members:
             left = s - 1

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxspark.llm.suffix_array import repeated_windows
-from fxspark.llm.text import byte_grams, byte_slices, utf8
+from fxspark.llm.text import byte_grams, byte_slices, mix, utf8
 
 #: Bytes of an anchor, bytes of text for each part in which anchors are compared, and bytes that one suffix array sorts.
 ANCHOR, EXCHANGED_BYTES, SORTED_BYTES = 20, 16 << 20, 2 << 20
@@ -86,14 +86,32 @@ def _shared_anchors(texts: DataFrame, length: int) -> DataFrame:
         least, most = ids[rows[start]], ids[rows[start + size - 1]]
         shared = np.repeat(least < most, size)
         hashes, rows, home = hashes[shared], rows[shared], np.repeat(least, size)[shared]
-        order = np.argsort(rows, kind="stable")
-        own, cuts = np.unique(rows[order], return_index=True)
-        blobs = [[x.tobytes() for x in np.split(c[order], cuts[1:])][: len(own)] for c in (hashes, home)]
-        return pa.table({"id": ids[own], "key": keys[own], "hashes": pa.array(blobs[0], pa.binary()), "homes": pa.array(blobs[1], pa.binary())})
+        part = (mix(ids.astype(np.uint64)) % np.uint64(slots)).astype(np.int64)
+        order = np.lexsort((rows, part[rows]))
+        hashes, rows, home = hashes[order], rows[order], home[order]
+        first = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]][: len(rows)])
+        own, held = rows[first], np.diff(np.r_[first, len(rows)])
+        parts, cuts = np.unique(part[own], return_index=True)
+        by_row = [[x.tobytes() for x in np.split(c, cuts[1:])][: len(parts)] for c in (ids[own], keys[own], held)]
+        by_anchor = [[x.tobytes() for x in np.split(c, first[cuts[1:]])][: len(parts)] for c in (hashes, home)]
+        return pa.table([pa.array(parts), *(pa.array(c, pa.binary()) for c in by_row + by_anchor)], ["part", "ids", "keys", "held", "hashes", "homes"])
+
+    def gathered(table: pa.Table) -> pa.Table:
+        kinds = {"ids": np.int64, "keys": np.int64, "held": np.int64, "hashes": np.uint32, "homes": np.int64}
+        ids, keys, held, hashes, homes = (np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in kinds.items())
+        order = np.lexsort((keys, ids))
+        new = np.r_[True, (ids[order[1:]] != ids[order[:-1]]) | (keys[order[1:]] != keys[order[:-1]])]
+        row = np.empty(len(order), np.int64)
+        row[order] = np.cumsum(new) - 1
+        rows = np.repeat(row, held)
+        own, order = order[new], np.lexsort((hashes, rows))
+        cuts = np.searchsorted(rows[order], np.arange(1, len(own)))
+        blobs = [pa.array([x.tobytes() for x in np.split(c[order], cuts)], pa.binary()) for c in (hashes, homes)]
+        return pa.table([pa.array(ids[own]), pa.array(keys[own]), *blobs], ["id", "key", "hashes", "homes"])
 
     packed = texts.mapInArrow(dealt, "slot long, hashes binary, rows binary, ids binary, keys binary")
-    found = packed.groupBy("slot").applyInArrow(met, "id long, key long, hashes binary, homes binary")
-    return found.groupBy("id", "key").agg(F.collect_list("hashes").alias("hashes"), F.collect_list("homes").alias("homes"))
+    found = packed.groupBy("slot").applyInArrow(met, "part long, ids binary, keys binary, held binary, hashes binary, homes binary")
+    return found.groupBy("part").applyInArrow(gathered, "id long, key long, hashes binary, homes binary")
 
 
 def _runs(starts: np.ndarray, length: int, joined: int | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -162,10 +180,9 @@ def repeated_spans(docs: DataFrame, *, length: int, id: str, text: str) -> DataF
             first, out = np.searchsorted(at, offsets), []
             hashes = (hashes >> np.uint64(32)).astype(np.uint32)
             for k, (own_id, key, shared, homes) in enumerate(zip(*(batch[c].to_pylist() for c in ("id", "key", "hashes", "homes")), strict=True)):
-                shared, homes = np.frombuffer(b"".join(shared), np.uint32), np.frombuffer(b"".join(homes), np.int64)
-                order = np.argsort(shared, kind="stable")
+                shared, homes = np.frombuffer(shared, np.uint32), np.frombuffer(homes, np.int64)
                 own, own_hashes = at[first[k] : first[k + 1]], hashes[first[k] : first[k + 1]]
-                near = order[np.minimum(np.searchsorted(shared, own_hashes, sorter=order), len(order) - 1)]
+                near = np.minimum(np.searchsorted(shared, own_hashes), len(shared) - 1)
                 hit = shared[near] == own_hashes
                 own, home = own[hit], homes[near][hit]
                 for h in np.unique(home).tolist():

@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from fxspark.llm.suffix_array import suffix_array
+from fxspark.llm.suffix_array import repeated_windows, suffix_array
 from fxspark.llm.suffix_dedup import remove_repeats
 from tests.llm.helpers import SCHEMA, documents, edited, prose
 
@@ -44,3 +44,20 @@ def test_missing_and_shared_ids_and_empty_table(spark):
     rows = remove_repeats(documents(spark, [text, text, text, text], [None, 4, 4, 5])).collect()
     assert sorted((r.doc_id or 0, r.n_removed) for r in rows) == [(0, 0), (4, 0), (4, 0), (5, len(text))]
     assert remove_repeats(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_repeated_windows_match_a_direct_search():
+    draw = random.Random(2)
+    for _ in range(500):
+        length, letters = draw.choice([1, 2, 3, 8, 50]), draw.choice([b"ab ", b"a", b" ", b"\0a ", b"ab\0\xff", b"abcdefgh   "])
+        passages = [bytes(draw.choice(letters) for _ in range(draw.randrange(70))) for _ in range(4)]
+        texts = [b"".join(draw.choice(passages) for _ in range(draw.randrange(4))) for _ in range(draw.randrange(6))]
+        places, before = {}, 0
+        for t in texts:
+            for p in range(len(t) - length + 1):
+                places.setdefault(t[p : p + length], []).append(before + p)
+            before += len(t) + 1
+        found = {}
+        for start, group in zip(*(x.tolist() for x in repeated_windows([np.frombuffer(t, np.uint8) for t in texts], length)), strict=True):
+            found.setdefault(group, []).append(start)
+        assert sorted(map(sorted, found.values())) == sorted(p for p in places.values() if len(p) > 1)
