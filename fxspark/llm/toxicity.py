@@ -25,7 +25,7 @@ DICTIONARY_BYTES = 2048
 HEAD, TAIL = b"<0aZ9qW7xK3mV5>", bytes(range(9))
 #: Differences above this count as this.
 MOST = 8
-CACHED_WORDS = 200_000
+CACHED_WORDS = 400_000
 
 
 def _words(text: str | None) -> list[str]:
@@ -63,16 +63,18 @@ class ToxicityModel:
         known = {} if known is None else known
         out = []
         for text in texts:
-            row = [0] * (MOST + 2)
-            for word in _words(text):
-                gain = known.get(word)
-                if gain is None:
+            words = _words(text)
+            found = Counter(map(known.get, words))
+            if found.pop(None, 0):
+                new = set(words).difference(known)
+                for word in new:
                     framed = HEAD + b" " + word.encode() + b" " + TAIL
-                    gain = min(MOST, max(0, len(ordinary.compress(framed)) - len(toxic.compress(framed))))
-                    if len(known) >= CACHED_WORDS:
-                        known.clear()
-                    known[word] = gain
-                row[gain] += 1
+                    known[word] = min(MOST, max(0, len(ordinary.compress(framed)) - len(toxic.compress(framed))))
+                found = Counter(map(known.get, words))
+                if len(known) > CACHED_WORDS:  # the words seen first include the frequent ones
+                    for word in new:
+                        del known[word]
+            row = [found[gain] for gain in range(MOST + 1)] + [0]
             row[-1] = sum(row)
             out.append(row)
         counts = np.array(out, float).reshape(-1, MOST + 2)
