@@ -106,5 +106,4 @@ REJECTS = T.StructType([
 ])
 
 # Payload fields read from a rate or symbols response body.
-RATE_PAYLOAD = "date STRING, rates MAP<STRING, DOUBLE>"
 SYMBOLS_PAYLOAD = "symbols MAP<STRING, STRING>"
