@@ -96,6 +96,22 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     return np.array(out[1:], np.int64)
 
 
+def repeated_sequences(texts: list[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """As ``repeated_windows``, for texts of whole numbers from 0 on, such as word numbers; its array holds every suffix."""
+    joined = np.concatenate([x for t in texts for x in (t.astype(np.int64) + 1, [0])]) if texts else np.empty(0, np.int64)
+    if len(joined) <= length:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    ends = np.flatnonzero(joined == 0)
+    order = suffix_array(joined)
+    order = order[ends[np.searchsorted(ends, order)] - order >= length]  # windows that stay inside a text
+    same = np.ones(max(0, len(order) - 1), bool)
+    for k in range(length):
+        near = np.flatnonzero(same)
+        same[near] = joined[order[near] + k] == joined[order[near + 1] + k]
+    again = np.r_[same, False] | np.r_[False, same] if len(order) else np.empty(0, bool)
+    return order[again], np.cumsum(~np.r_[False, same])[: len(order)][again]
+
+
 def _packed(data: np.ndarray) -> np.ndarray:
     """The eight bytes from each position on as one number."""
     out = np.zeros(len(data), np.uint64)
