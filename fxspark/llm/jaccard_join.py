@@ -3,7 +3,8 @@
 Documents are brought together through the rarest shingles of each: two sets that are similar enough must share
 several of them, so a document of which too few occur elsewhere is similar to none. All other documents that share such a shingle meet where the smallest id among them leads. There a matrix of
 shingles against groups of linked documents bounds how much a document can share with any member of a group, so only
-groups that could hold a similar document are opened.
+groups that could hold a similar document are opened. Where very many documents meet, they are compared in blocks, and then those
+that are still apart across blocks.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from fxspark.session import checkpoint_root
 COUNTERS, COUNTER_PARTS = 1 << 20, 32
 #: Shingles that one group of the exchange holds.
 EXCHANGED = 1 << 20
+#: Documents of one leader that a task holds at once, or twice as many, and about how many of a larger number meet all others first.
+COMPARED, PIVOTS = 10_000, 50
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -135,6 +138,30 @@ def _stars(matrix: TokenGroupMatrix, ids: list[int]) -> np.ndarray:
     return np.stack([ids, least])[:, ids != least]
 
 
+def _in_blocks(met_by: DataFrame) -> DataFrame:
+    """Deal the documents of each leader into its ``blocks``, one if null; a few pivots go to all, so that near copies link through them."""
+    pivot = F.pmod(F.xxhash64("id", "leader"), F.col("blocks") * (COMPARED // PIVOTS)) == 0
+    own = F.array(F.coalesce(F.pmod(F.xxhash64("id"), "blocks"), F.lit(0).cast("long")))
+    return met_by.select("leader", "id", F.explode(F.when(pivot, F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(own)).alias("block"))
+
+
+def _still_apart(met_by: DataFrame, reached: DataFrame) -> DataFrame:
+    """Deal the documents of large leaders into blocks where all meet that are not yet in one component.
+
+    Of two such documents at least one lies outside the leader's largest component. These others are dealt into blocks too, and each
+    of their blocks meets each block of all documents.
+    """
+    found = met_by.join(reached, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    sizes = found.groupBy("leader", "component").agg(F.count("*").alias("n"))
+    others = F.ceil((F.sum("n") - F.max("n")) / COMPARED).alias("others")
+    largest = sizes.groupBy("leader").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), others).where("others > 0")
+    block, other = F.pmod(F.xxhash64("id"), "blocks"), F.pmod(F.xxhash64("id", F.lit(1)), "others")
+    as_any = F.sequence(block, block + (F.col("others") - 1) * F.col("blocks"), F.col("blocks"))
+    as_other = F.sequence(other * F.col("blocks"), (other + 1) * F.col("blocks") - 1)
+    places = F.when(F.col("component") == F.col("largest"), as_any).otherwise(F.array_union(as_any, as_other))
+    return found.join(F.broadcast(largest), "leader").select("leader", "id", F.explode(places).alias("block"))
+
+
 def similar_groups(docs: DataFrame, *, width: int = 5, percent: int = 80, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Add ``n_shingles`` and ``component_id``, the smallest id that a document reaches through links.
 
@@ -192,16 +219,17 @@ def similar_groups(docs: DataFrame, *, width: int = 5, percent: int = 80, id: st
     met_at = dealt_rare.groupBy("slot").applyInArrow(met, "leader long, id long, shared long")
     met_at = met_at.groupBy("id").agg(F.sum("shared").alias("shared"), F.collect_set("leader").alias("leaders"))
     least = F.floor(1 + F.floor(F.col("n") * percent / 100) / 20)  # for the smallest set that could be similar
-    meetings = met_at.join(equal.select(F.col("first").alias("id"), "n"), "id").where(F.col("shared") >= least).select("id", F.explode("leaders").alias("leader")).distinct()
+    meetings = met_at.join(equal.select(F.col("first").alias("id"), "n"), "id").where(F.col("shared") >= least).select("id", F.explode("leaders").alias("leader")).distinct().checkpoint()
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leader, matrix, ids = None, TokenGroupMatrix(percent), []
+        place, matrix, ids = None, TokenGroupMatrix(percent), []
         for batch in byte_slices(batches, "text"):
             stars = []
-            for own_leader, own_id, own in zip(batch["leader"].to_pylist(), batch["id"].to_pylist(), shingle_sets(batch["text"], width), strict=True):
-                if own_leader != leader:
+            places = zip(batch["leader"].to_pylist(), batch["block"].to_pylist(), strict=True)
+            for own_place, own_id, own in zip(places, batch["id"].to_pylist(), shingle_sets(batch["text"], width), strict=True):
+                if own_place != place:
                     stars.append(_stars(matrix, ids))
-                    leader, matrix, ids = own_leader, TokenGroupMatrix(percent), []
+                    place, matrix, ids = own_place, TokenGroupMatrix(percent), []
                 if len(own):
                     matrix.add(own)
                     ids.append(own_id)
@@ -209,9 +237,17 @@ def similar_groups(docs: DataFrame, *, width: int = 5, percent: int = 80, id: st
                 yield pa.record_batch(np.concatenate(stars, axis=1).tolist(), schema=star_type)
         yield pa.record_batch(_stars(matrix, ids).tolist(), schema=star_type)
 
-    together = texts.join(meetings, "id").select("leader", "id", "text").repartition("leader").sortWithinPartitions("leader", "id")
-    links = together.mapInArrow(linked, "a long, b long")
-    reached = connected_components(links).select(F.col("id").alias("first"), "component")
+    def compared(dealt: DataFrame) -> DataFrame:
+        together = texts.join(dealt, "id").select("leader", "block", "id", "text").repartition("leader", "block").sortWithinPartitions("leader", "block", "id")
+        return together.mapInArrow(linked, "a long, b long")
+
+    large = meetings.groupBy("leader").agg(F.ceil(F.count("*") / COMPARED).alias("blocks")).where("blocks > 1").checkpoint()
+    met_by = meetings.join(F.broadcast(large), "leader", "left")
+    reached = connected_components(compared(_in_blocks(met_by)))
+    if not large.isEmpty():
+        apart = _still_apart(met_by.where("blocks > 1"), reached)
+        reached = connected_components(compared(apart).unionAll(reached.select("id", "component")))
+    reached = reached.select(F.col("id").alias("first"), "component")
     classes = equal.select("digest", "first").join(reached, "first", "left").select("digest", F.coalesce("component", "first").alias("component"))
     found = sets.select("id", "n", "digest").join(classes, "digest", "left").groupBy("id").agg(F.max("n").alias("n_shingles"), F.min(F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))).alias("component_id"))
     found = found.withColumnRenamed("id", "__id")

@@ -2,7 +2,8 @@ import re
 
 from pyspark.sql import functions as F
 
-from fxspark.llm.jaccard_join import similar_groups
+from fxspark.llm import jaccard_join
+from fxspark.llm.jaccard_join import TokenGroupMatrix, similar_groups
 from tests.llm.helpers import SCHEMA, documents, edited, prose
 
 
@@ -43,6 +44,21 @@ def test_chain_is_one_component(spark):
     assert {r.component_id for r in found.collect()} == {2}
 
 
+def test_many_near_copies_are_compared_in_blocks(spark, monkeypatch):
+    class Bounded(TokenGroupMatrix):
+        def add(self, own):
+            assert len(self.parent) < 140
+            super().add(own)
+
+    monkeypatch.setattr(jaccard_join, "TokenGroupMatrix", Bounded)
+    monkeypatch.setattr(jaccard_join, "COMPARED", 40, raising=False)
+    monkeypatch.setattr(jaccard_join, "PIVOTS", 4, raising=False)
+    base = prose(3, 120)
+    texts = [" ".join(base), *(" ".join(edited(base, (25, 40, 60, 90)[k % 4], k)) for k in range(240))]
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_groups(documents(spark, texts)).collect()}
+    assert found == expected(list(enumerate(texts)))
+
+
 def test_rows_without_and_with_shared_ids(spark):
     text = " ".join(prose(1, 20))
     rows = similar_groups(documents(spark, [text, text, text, "other words"], [None, 5, 6, 6])).collect()
