@@ -55,7 +55,8 @@ class Search:
             bounds = np.maximum(weights * most, weights * least)
             order = np.argsort(-bounds, kind="stable")
             rest = np.r_[np.cumsum(bounds[order][::-1])[::-1], 0.0]  # what the terms from each on can add
-            essential = int(np.searchsorted(-rest, -wanted, side="right")) if np.isfinite(wanted) else len(order)
+            # Without the first terms no vector reaches the score; where it is 0 or less, it takes all of them.
+            essential = min(len(order), int(np.searchsorted(-rest, -wanted, side="right")))
             first = order[:essential]
             score = weights[first] @ postings[first]
             alive = np.flatnonzero((score + rest[essential] >= wanted) & (ids != self.ids[q]))

@@ -31,3 +31,11 @@ def test_few_vectors_and_none(spark):
     assert search(spark, [(0, [1.0, -0.001], ""), (1, [0.5, 1.0], "")], 1) == [(0, 1, 1, 128 * 256 - 256), (1, 1, 0, 128 * 256 - 256)]
     assert search(spark, [(0, [1.0], "")], 1) == []
     assert search(spark, [], 1) == []
+
+
+def test_scores_of_zero_and_less_over_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr("fxspark.llm.vector_search.BLOCK", 50)
+    draw = np.random.default_rng(4)
+    rows = [(k, (-draw.random(12)).tolist(), "") for k in range(1, 600)]
+    rows += [(0, [0.0] * 12, "zero"), (600, [1.0] * 12, "no product above zero"), (700, [1.0] + [-0.5] * 11, "")]
+    assert search(spark, rows, 100) == expected(rows, 100)
