@@ -106,8 +106,8 @@ def create_store(store: RateStore, responses: DataFrame) -> DataFrame:
     """
     for name in DATASETS:
         store.create(name)
-    routed = api.route_responses(responses).checkpoint(eager=True)
-    write_rejects(store, routed, include_entries=False)
+    routed = api.route_responses(responses)
+    write_rejects(store, api.flatten_responses(routed).where(F.col("currency").isNull()).checkpoint(eager=True))
     return load_currencies(store, routed)
 
 
@@ -118,12 +118,10 @@ def run_dates_of(rows: DataFrame) -> list:
     return [r[0] for r in rows.select("run_date").distinct().collect()]
 
 
-def write_rejects(store: RateStore, routed: DataFrame, include_entries: bool = True) -> None:
-    """Write the rejects of routed responses under their run dates."""
-    rejects = api.response_rejects(routed, store.read("currencies"))
-    if not include_entries:
-        rejects = rejects.where(F.col("reason").isin("http_status", "bad_json", "api_error"))
-    store.replace_partitions("rejects", rejects, values=run_dates_of(routed))
+def write_rejects(store: RateStore, flat: DataFrame) -> None:
+    """Write the rejects among flattened responses under their run dates."""
+    rejects = api.flattened_rejects(flat, store.read("currencies"))
+    store.replace_partitions("rejects", rejects, values=run_dates_of(flat))
 
 
 def stage_rates(store: RateStore, responses: DataFrame, run_dates=None) -> DataFrame:
@@ -154,17 +152,17 @@ def upsert_rates(store: RateStore, candidates: DataFrame) -> None:
     store.replace_partitions("rates", merged)
 
 
-def landed_candidates(routed: DataFrame, currencies: DataFrame) -> DataFrame:
-    """Loadable entries of routed responses as rate-store rows."""
-    entries = api.valid_entries(api.ingest_rates(routed), currencies)
+def landed_candidates(flat: DataFrame, currencies: DataFrame) -> DataFrame:
+    """Loadable entries of flattened responses as rate-store rows."""
+    entries = api.valid_entries(api.rate_entries(flat), currencies)
     return entries.select("rate_date", "currency_id", nan_to_null(F.col("rate")).alias("rate"), "fetched_at")
 
 
 def merge_landed_rates(store: RateStore, responses: DataFrame) -> DataFrame:
     """Route responses, write rejects, upsert loadable entries; returns the store."""
-    routed = api.route_responses(responses).checkpoint(eager=True)
-    write_rejects(store, routed)
-    upsert_rates(store, landed_candidates(routed, store.read("currencies")))
+    flat = api.flatten_responses(api.route_responses(responses)).checkpoint(eager=True)
+    write_rejects(store, flat)
+    upsert_rates(store, landed_candidates(flat, store.read("currencies")))
     return store.read("rates")
 
 
@@ -284,9 +282,9 @@ def daily_run(store: RateStore, responses: DataFrame, run_date) -> DataFrame:
     same rows.
     """
     day = as_date(run_date)
-    routed = api.route_responses(responses.where(F.col("run_date") == day)).checkpoint(eager=True)
-    write_rejects(store, routed)
-    candidates = landed_candidates(routed, store.read("currencies")).checkpoint(eager=True)
+    flat = api.flatten_responses(api.route_responses(responses.where(F.col("run_date") == day))).checkpoint(eager=True)
+    write_rejects(store, flat)
+    candidates = landed_candidates(flat, store.read("currencies")).checkpoint(eager=True)
     if candidates.isEmpty():
         return store.read("forecasts").where(F.lit(False)).select("run_date", "date", "currency_id", "rate")
     upsert_rates(store, candidates)
@@ -302,13 +300,14 @@ def daily_run(store: RateStore, responses: DataFrame, run_date) -> DataFrame:
 def rebuild_store(store: RateStore, tables: Tables) -> DataFrame:
     """Rebuild the rate store from history, stuck staging and all landed responses."""
     store.replace("currencies", tables.currencies.select("currency_id", "currency"))
-    routed = api.route_responses(tables.api_responses).checkpoint(eager=True)
+    routed = api.route_responses(tables.api_responses)
     currencies = load_currencies(store, routed)
+    flat = api.flatten_responses(routed).checkpoint(eager=True)
     history = clean_ops.keyed_rates(tables.rate_history)
     staged = staging.resolve_staged_rates(tables.staged_rates, currencies).select(*RATE_COLUMNS)
-    landed = landed_candidates(routed, currencies)
-    store.replace_partitions("staged_rejects", staging.staged_rejects(tables.staged_rates, currencies), materialize=False)
-    write_rejects(store, routed)
+    landed = landed_candidates(flat, currencies)
+    store.replace("staged_rejects", staging.staged_rejects(tables.staged_rates, currencies))
+    write_rejects(store, flat)
     # Polls of a day collapse to one row before the join, so a code polled all day loads no single task.
     daily = clean_ops.dedupe_latest(history.unionByName(staged).unionByName(landed))
     merged = daily.join(currencies.select("currency_id"), "currency_id", "left_semi").select(*RATE_COLUMNS)

@@ -40,6 +40,9 @@ DATASETS: dict[str, tuple[T.StructType, tuple[str, ...]]] = {
     "currencies": (schemas.CURRENCIES, ()),
     "rates": (schemas.RATES, ("rate_date",)),
     "staging": (schemas.STAGED_RATES, ("run_date",)),
+    "responses": (schemas.RESPONSES, ("run_date",)),
+    "loaded_rates": (schemas.LOADED_RATES, ("run_date",)),
+    "runs": (schemas.RUNS, ()),
     "forecasts": (FORECAST_STORE, ("run_date",)),
     "metrics": (schemas.METRICS, ("run_date",)),
     "rejects": (schemas.REJECTS, ("run_date",)),

@@ -335,7 +335,7 @@ def refresh_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def response_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     store, t = _store(spark, tables_dir, "response-rejects", ("currencies",))
-    jobs.write_rejects(store, api.route_responses(t.api_responses))
+    jobs.write_rejects(store, api.flatten_responses(api.route_responses(t.api_responses)).checkpoint(eager=True))
     return store.read("rejects")
 
 

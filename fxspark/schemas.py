@@ -29,6 +29,12 @@ RATES = T.StructType([
     T.StructField("fetched_at", T.TimestampType()),
 ])
 
+# Each loaded rate with the run that brought it, so that any run's view of the store can be told.
+LOADED_RATES = T.StructType([T.StructField("run_date", T.DateType()), *RATES.fields])
+
+# Run dates that are loaded and forecast.
+RUNS = T.StructType([T.StructField("run_date", T.DateType())])
+
 STAGED_RATES = T.StructType([
     T.StructField("run_date", T.DateType()),
     T.StructField("currency", T.StringType()),

@@ -25,6 +25,8 @@ from fxspark.functions.joins import lookup
 from fxspark.schemas import RESPONSES, SYMBOLS_PAYLOAD
 
 BASE_CURRENCY = "USD"
+# Lets the variant parser take JSON objects that repeat a key, the last value winning, instead of refusing them.
+REPEATED_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
 
 
 def endpoint_for(day: Column, code: Column, base: str = BASE_CURRENCY) -> Column:
@@ -182,44 +184,67 @@ def route_responses(responses: DataFrame) -> DataFrame:
     """Every landed response with its kind ('rates', 'symbols', 'reject') and reason.
 
     The body is parsed once into a variant ``payload`` column, which routing
-    and flattening both read.
+    and flattening both read. An object that repeats a key is valid JSON: its
+    last value counts.
     """
+    responses.sparkSession.conf.set(REPEATED_KEYS_CONF, "true")
     parsed = responses.select("run_date", "endpoint", "status", "body", "fetched_at", whole_json(F.col("body")).alias("payload"))
     kind, reason = route_column(F.col("status"), F.col("payload"))
     return parsed.select("*", kind.alias("kind"), reason.alias("reason"))
 
 
-def ingest_rates(routed: DataFrame) -> DataFrame:
-    """One row per entry of each rate payload, with the payload's own date text.
+def flatten_responses(routed: DataFrame) -> DataFrame:
+    """One row per entry of each rate payload, and one without an entry for any other response.
 
-    Rows that are not rate payloads explode a null map and yield nothing. A
-    ``where(kind == 'rates')`` would be pushed below the parse and parse every
-    body a second time.
+    All columns read from the payload come out of the generator. Later filters
+    on them therefore stay above it, and no filter is derived from an outer
+    generator's input: either would be pushed below the parse and parse every
+    body again.
     """
-    is_rates = F.col("kind") == "rates"
-    entries = F.when(is_rates, F.try_variant_get("payload", "$.rates", "map<string,variant>"))
+    date = F.try_variant_get("payload", "$.date", "string")
+    entries = F.when(F.col("kind") == "rates", F.map_entries(F.try_variant_get("payload", "$.rates", "map<string,variant>")))
     is_number = F.schema_of_variant("value").rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
-    return routed.select(
-        "run_date",
-        "endpoint",
-        "fetched_at",
-        F.when(is_rates, F.try_variant_get("payload", "$.date", "string")).alias("date"),
-        F.explode(entries).alias("currency", "value"),
-    ).select(
+    flat = routed.select(
         "run_date",
         "endpoint",
         "fetched_at",
-        "currency",
-        "date",
-        F.when(is_number, F.try_variant_get("value", "$", "double")).alias("rate"),
+        "kind",
+        "reason",
+        F.when(F.col("reason") == "http_status", F.concat(F.lit("status "), F.col("status").cast("string")))
+        .when(F.col("kind") == "reject", F.col("body"))
+        .alias("detail"),
+        F.inline_outer(
+            F.transform(entries, lambda e: F.struct(e["key"].alias("currency"), e["value"].alias("value"), date.alias("date")))
+        ),
     )
+    return flat.withColumn("rate", F.when(is_number, F.try_variant_get("value", "$", "double"))).drop("value")
+
+
+def rate_entries(flat: DataFrame) -> DataFrame:
+    """The rate entries among flattened responses."""
+    return flat.where(F.col("currency").isNotNull()).select("run_date", "endpoint", "fetched_at", "currency", "date", "rate")
+
+
+def ingest_rates(routed: DataFrame) -> DataFrame:
+    """One row per entry of each rate payload, with the payload's own date text."""
+    return rate_entries(flatten_responses(routed))
+
+
+def successful_listings(routed: DataFrame) -> DataFrame:
+    """The landed symbols listings, behind a generator that keeps their selection above the parse."""
+    landed = F.array(F.struct("run_date", "endpoint", "status", "body", "fetched_at"))
+    return routed.select(F.inline_outer(F.when(F.col("kind") == "symbols", landed))).where(F.col("body").isNotNull())
+
+
+def listed_codes(body: Column) -> Column:
+    """The codes of a symbols listing, each once, in the order in which the body lists them."""
+    return F.array_distinct(F.map_keys(F.from_json(body, SYMBOLS_PAYLOAD)["symbols"]))
 
 
 def symbol_listings(routed: DataFrame) -> DataFrame:
     """Codes of each symbols listing with their 0-based position in the body."""
-    listing = F.from_json(F.col("body"), SYMBOLS_PAYLOAD)
-    return routed.where(F.col("kind") == "symbols").select(
-        "run_date", "fetched_at", "body", F.posexplode(F.map_keys(listing["symbols"])).alias("position", "currency")
+    return successful_listings(routed).select(
+        "run_date", "fetched_at", "body", F.posexplode(listed_codes(F.col("body"))).alias("position", "currency")
     )
 
 
@@ -247,28 +272,23 @@ def valid_entries(entries: DataFrame, currencies: DataFrame) -> DataFrame:
 
 def response_rejects(routed: DataFrame, currencies: DataFrame) -> DataFrame:
     """Rejected responses and unloadable rate entries, each with a reason."""
-    bad = routed.where(F.col("kind") == "reject").select(
-        "run_date",
-        "endpoint",
-        "fetched_at",
-        "reason",
-        F.when(F.col("reason") == "http_status", F.concat(F.lit("status "), F.col("status").cast("string")))
-        .otherwise(F.col("body"))
-        .alias("detail"),
-    )
-    entries = ingest_rates(routed).withColumn("rate_date", strict_iso_date(F.col("date")))
+    return flattened_rejects(flatten_responses(routed), currencies)
+
+
+def flattened_rejects(flat: DataFrame, currencies: DataFrame) -> DataFrame:
+    """The rejects among flattened responses."""
     known = currencies.select("currency", F.lit(True).alias("known"))
-    checked = lookup(entries, known, "currency", "left")
-    entry_rejects = checked.where(F.col("rate_date").isNull() | F.col("known").isNull()).select(
-        "run_date",
-        "endpoint",
-        "fetched_at",
-        F.when(F.col("rate_date").isNull(), "bad_date").otherwise("unknown_currency").alias("reason"),
-        F.when(F.col("rate_date").isNull(), F.concat(F.lit("date "), F.coalesce(F.col("date"), F.lit("missing"))))
-        .otherwise(F.concat(F.lit("code "), F.col("currency")))
-        .alias("detail"),
+    checked = lookup(flat, known, "currency", "left")
+    is_entry = F.col("currency").isNotNull()
+    bad_date = is_entry & strict_iso_date(F.col("date")).isNull()
+    reason = F.when(bad_date, "bad_date").when(is_entry & F.col("known").isNull(), "unknown_currency").otherwise(F.col("reason"))
+    detail = (
+        F.when(bad_date, F.concat(F.lit("date "), F.coalesce(F.col("date"), F.lit("missing"))))
+        .when(is_entry, F.concat(F.lit("code "), F.col("currency")))
+        .otherwise(F.col("detail"))
     )
-    return bad.unionByName(entry_rejects)
+    rejects = checked.select("run_date", "endpoint", "fetched_at", reason.alias("reason"), detail.alias("detail"))
+    return rejects.where(F.col("reason").isNotNull())
 
 
 def requested_date(endpoint: Column) -> Column:
@@ -296,13 +316,13 @@ def symbol_changes(routed: DataFrame) -> DataFrame:
     window; the codes are compared with a distributed full outer join keyed
     by (listing, code), so no listing's code set is gathered in one place.
     """
-    listings = routed.where(F.col("kind") == "symbols").select("run_date", "endpoint", "status", "body", "fetched_at").distinct()
+    listings = successful_listings(routed).distinct()
     keyed = listings.withColumn("listing", F.xxhash64("run_date", "endpoint", "status", "body", "fetched_at"))
     order = Window.orderBy("fetched_at", "listing")
     headers = keyed.select(
         "listing", "fetched_at", "run_date", F.lag("listing").over(order).alias("previous")
     )
-    codes = keyed.select("listing", F.explode(F.map_keys(F.from_json("body", SYMBOLS_PAYLOAD)["symbols"])).alias("currency"))
+    codes = keyed.select("listing", F.explode(listed_codes(F.col("body"))).alias("currency"))
     current = headers.where(F.col("previous").isNotNull()).join(codes, "listing").select(
         "listing", "currency", F.lit(True).alias("now")
     )

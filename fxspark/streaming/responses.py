@@ -69,12 +69,12 @@ def stream_ingest_rates(
     """
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        routed = api.route_responses(batch).persist()
-        api.ingest_rates(routed).write.mode("overwrite").parquet(_batch_path(f"{out_root}/rates", batch_id))
-        api.response_rejects(routed, currencies).write.mode("overwrite").partitionBy("run_date").parquet(
+        flat = api.flatten_responses(api.route_responses(batch)).persist()
+        api.rate_entries(flat).write.mode("overwrite").parquet(_batch_path(f"{out_root}/rates", batch_id))
+        api.flattened_rejects(flat, currencies).write.mode("overwrite").partitionBy("run_date").parquet(
             _batch_path(f"{out_root}/rejects", batch_id)
         )
-        routed.unpersist()
+        flat.unpersist()
 
     stream = response_stream(spark, source, max_files_per_trigger, file_name)
     _run(stream.writeStream.foreachBatch(each_batch), checkpoint)
@@ -179,10 +179,10 @@ def incremental_catchup(
     """
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        routed = api.route_responses(batch).checkpoint(eager=True)
-        rejects = api.response_rejects(routed, store.read("currencies"))
+        flat = api.flatten_responses(api.route_responses(batch)).checkpoint(eager=True)
+        rejects = api.flattened_rejects(flat, store.read("currencies"))
         rejects.write.mode("overwrite").partitionBy("run_date").parquet(_batch_path(store.path("rejects_batches"), batch_id))
-        candidates = jobs.landed_candidates(routed, store.read("currencies")).checkpoint(eager=True)
+        candidates = jobs.landed_candidates(flat, store.read("currencies")).checkpoint(eager=True)
         earliest = candidates.agg(F.min("rate_date")).first()[0]
         if earliest is None:
             return

@@ -54,3 +54,13 @@ def test_backfills_have_no_cartesian_products(spark, tables):
     for df in (q.backfill_forecasts_frame(spark, tables), q.backfill_metrics_frame(spark, tables), q.request_plan(spark, tables)):
         text = plan(df)
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_each_response_body_is_parsed_once(spark, tables):
+    def parses(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("parse_json")
+
+    once = parses(q.route_responses(spark, tables))
+    assert once > 0
+    for query in (q.ingest_rates, q.ingest_symbols, q.response_rejects_frame, q.correction_diffs, q.date_mismatches):
+        assert parses(query(spark, tables)) == once, query.__name__

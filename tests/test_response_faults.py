@@ -33,6 +33,16 @@ def test_only_one_whole_object_with_numbers_loads(spark):
     assert rates == {"EUR": 0.9, "GBP": None, "CHF": None, "JPY": None, "SEK": 10.0}
 
 
+def test_objects_that_repeat_a_key_load_their_last_value(spark):
+    # Made-up bodies: valid JSON, although keys occur twice.
+    rates = '{"success": false, "success": true, "date": "2024-09-01", "rates": {"EUR": 1, "GBP": 2, "EUR": 3}}'
+    listing = '{"success": true, "symbols": {"EUR": "a", "GBP": "b", "EUR": "c"}}'
+    routed = api.route_responses(landed(spark, [rates, listing]))
+    assert [r.kind for r in routed.orderBy("endpoint").select("kind").collect()] == ["rates", "symbols"]
+    assert {r.currency: r.rate for r in api.ingest_rates(routed).collect()} == {"EUR": 3.0, "GBP": 2.0}
+    assert sorted((r.position, r.currency) for r in api.symbol_listings(routed).collect()) == [(0, "EUR"), (1, "GBP")]
+
+
 def test_currencies_that_share_a_feature_table_keep_their_features(spark):
     store = RateStore(spark, new_work_dir(spark, "features"))
     store.replace("currencies", spark.createDataFrame([(1, "EUR"), (2, "eur"), (3, "GBP")], schemas.CURRENCIES))
