@@ -196,6 +196,60 @@ def exponential_smoothing_forecast(clean: DataFrame, alpha: float = 0.3) -> Data
     )
 
 
+RULES = ("mean", "last", "smoothing", "trend")
+
+
+def compare_forecasters(clean: DataFrame, lookback_days: int = LOOKBACK_DAYS + 1, alpha: float = 0.3) -> DataFrame:
+    """Root mean squared one-day-ahead errors of four forecast rules over each currency's history, and the best rule.
+
+    Every day with earlier rates in the ``lookback_days`` before it is forecast from earlier rates only: by their mean, the last
+    rate, simple exponential smoothing of all earlier rates, and the least-squares line through the window. One sort by currency serves
+    all of them. Smoothing carries a state from day to day, so it runs as one fold over the currency's days, at most one row per calendar day.
+    """
+    rows = clean.where(F.col("rate").isNotNull())
+    day = day_number(F.col("rate_date"))
+    by_day = Window.partitionBy("currency_id").orderBy(day)
+    earlier = by_day.rangeBetween(-lookback_days, -1)
+    t, x = day.cast("double"), F.col("rate")
+    seen = rows.select(
+        "currency_id",
+        "rate_date",
+        "rate",
+        t.alias("t"),
+        F.count("rate").over(earlier).alias("n"),
+        F.avg("rate").over(earlier).alias("mean"),
+        F.avg(t).over(earlier).alias("mean_t"),
+        F.covar_pop(t, x).over(earlier).alias("cov"),
+        F.var_pop(t).over(earlier).alias("var"),
+        F.lag("rate").over(by_day).alias("last"),
+    )
+    slope = F.when(F.col("var") > 0, F.col("cov") / F.col("var")).otherwise(F.lit(0.0))
+    scored = F.col("n") > 0
+    predicted = {"mean": F.col("mean"), "last": F.col("last"), "trend": F.col("mean") + slope * (F.col("t") - F.col("mean_t"))}
+    days = F.sort_array(F.collect_list(F.struct("rate_date", "rate", scored.alias("scored"))))
+    grouped = seen.groupBy("currency_id").agg(
+        F.count(F.when(scored, 1)).alias("scored_rows"),
+        F.avg(F.when(scored, F.abs("rate"))).alias("size"),
+        *(F.sum(F.when(scored, F.pow(x - p, F.lit(2)))).alias(f"sse_{rule}") for rule, p in predicted.items()),
+        days.alias("days"),
+    )
+
+    def step(state: Column, day: Column) -> Column:
+        error = F.when(day["scored"], F.pow(day["rate"] - state["s"], F.lit(2))).otherwise(F.lit(0.0))
+        smoothed = F.coalesce(alpha * day["rate"] + (1 - alpha) * state["s"], day["rate"])
+        return F.struct(smoothed.alias("s"), (state["sse"] + error).alias("sse"))
+
+    start = F.struct(F.lit(None).cast("double").alias("s"), F.lit(0.0).alias("sse"))
+    folded = grouped.where("scored_rows > 0").withColumn("sse_smoothing", F.aggregate("days", start, step)["sse"])
+    errors = {rule: F.sqrt(F.col(f"sse_{rule}") / F.col("scored_rows")) for rule in RULES}
+    result = folded.select(
+        "currency_id", "scored_rows", *(F.when(e < 1e-9 * F.col("size"), 0.0).otherwise(e).alias(f"rmse_{rule}") for rule, e in errors.items())
+    )
+    least = F.least(*(F.col(f"rmse_{rule}") for rule in RULES))
+    best = F.coalesce(*(F.when(F.col(f"rmse_{rule}") <= 1.000001 * least, rule) for rule in RULES))
+    return result.withColumn("best_rule", best)
+
+
 def ar1_forecast(clean: DataFrame) -> DataFrame:
     """First-order autoregression on daily log changes, one day ahead."""
     rows = clean.where(F.col("rate") > 0)

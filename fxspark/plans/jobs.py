@@ -17,7 +17,7 @@ from fxspark.functions.rates import nan_to_null
 from fxspark.operators import clean as clean_ops
 from fxspark.operators import features as feature_ops
 from fxspark.operators import forecast as forecast_ops
-from fxspark.operators import scoring
+from fxspark.operators import restate, scoring
 from fxspark.plans.store import DATASETS, RateStore
 from fxspark.sources import api, staging
 from fxspark.sources.tables import Tables
@@ -158,6 +158,26 @@ def landed_candidates(flat: DataFrame, currencies: DataFrame) -> DataFrame:
     return entries.select("rate_date", "currency_id", nan_to_null(F.col("rate")).alias("rate"), "fetched_at")
 
 
+def merged_rates(rate_history: DataFrame, responses: DataFrame, currencies: DataFrame) -> DataFrame:
+    """The rates that merging the landed responses into the history would leave, without a store."""
+    flat = api.flatten_responses(api.route_responses(responses))
+    candidates = clean_ops.keyed_rates(rate_history).unionByName(landed_candidates(flat, currencies))
+    return clean_ops.dedupe_latest(candidates).join(currencies.select("currency_id", "currency"), "currency_id")
+
+
+def extended_currencies(currencies: DataFrame, routed: DataFrame) -> DataFrame:
+    """The dimension with the codes that successful listings add to it, as ``load_currencies`` would leave it."""
+    start = currencies.agg(F.coalesce(F.max("currency_id"), F.lit(0)) + 1).first()[0]
+    added = new_codes(api.ingest_symbols(routed), currencies, start)
+    return currencies.select("currency_id", "currency").unionByName(added).checkpoint(eager=True)
+
+
+def fetched_rates(rate_history: DataFrame, staged_rates: DataFrame, flat: DataFrame, currencies: DataFrame) -> DataFrame:
+    """Every fetched rate of all sources that can load, before one is chosen for each currency and date."""
+    staged = staging.resolve_staged_rates(staged_rates, currencies).select(*RATE_COLUMNS)
+    return clean_ops.keyed_rates(rate_history).unionByName(staged).unionByName(landed_candidates(flat, currencies))
+
+
 def merge_landed_rates(store: RateStore, responses: DataFrame) -> DataFrame:
     """Route responses, write rejects, upsert loadable entries; returns the store."""
     flat = api.flatten_responses(api.route_responses(responses)).checkpoint(eager=True)
@@ -303,13 +323,10 @@ def rebuild_store(store: RateStore, tables: Tables) -> DataFrame:
     routed = api.route_responses(tables.api_responses)
     currencies = load_currencies(store, routed)
     flat = api.flatten_responses(routed).checkpoint(eager=True)
-    history = clean_ops.keyed_rates(tables.rate_history)
-    staged = staging.resolve_staged_rates(tables.staged_rates, currencies).select(*RATE_COLUMNS)
-    landed = landed_candidates(flat, currencies)
     store.replace("staged_rejects", staging.staged_rejects(tables.staged_rates, currencies))
     write_rejects(store, flat)
     # Polls of a day collapse to one row before the join, so a code polled all day loads no single task.
-    daily = clean_ops.dedupe_latest(history.unionByName(staged).unionByName(landed))
+    daily = clean_ops.dedupe_latest(fetched_rates(tables.rate_history, tables.staged_rates, flat, currencies))
     merged = daily.join(currencies.select("currency_id"), "currency_id", "left_semi").select(*RATE_COLUMNS)
     store.replace("rates", merged)
     backfill_forecasts(store)
@@ -356,9 +373,8 @@ def _sql():
     day_store = dedupe(f"{history} UNION ALL {day_landed}")
     anchor = f"(SELECT max(rate_date) FROM ({CLEAN_RATES_SQL}) a)"
     dims = f"SELECT currency_id, currency FROM currencies UNION ALL {new_ids}"
-    rebuilt = "WITH dims AS (" + dims + ") " + dedupe(
-        " UNION ALL ".join(x.replace("currencies", "dims") for x in (history, staged, landed))
-    )
+    fetched = " UNION ALL ".join(x.replace("currencies", "dims") for x in (history, staged, landed))
+    rebuilt = f"WITH dims AS ({dims}) " + dedupe(fetched)
     return {
         "REBUILD_STORE_SQL": rebuilt,
         "COMPACT_RATES_SQL": f"SELECT rate_date, currency_id, rate, fetched_at FROM ({CLEAN_RATES_SQL}) c",
@@ -383,7 +399,7 @@ def _sql():
             day_store,
             f"SELECT {day} AS run_date, forecast_date AS date, currency_id, rate FROM ({NEXT_DAY_FORECAST_SQL}) f",
         ),
-    }
+    } | restate.statements(merged_store, f"WITH dims AS ({dims}) {fetched}")
 
 
 _STATEMENTS = _sql()
@@ -404,3 +420,6 @@ RESPONSE_REJECTS_SQL = _STATEMENTS["RESPONSE_REJECTS_SQL"]
 STAGED_REJECTS_SQL = _STATEMENTS["STAGED_REJECTS_SQL"]
 DAILY_RUN_SQL = _STATEMENTS["DAILY_RUN_SQL"]
 REBUILD_STORE_SQL = _STATEMENTS["REBUILD_STORE_SQL"]
+RESTATE_FORECASTS_SQL = _STATEMENTS["RESTATE_FORECASTS_SQL"]
+RESTATE_METRICS_SQL = _STATEMENTS["RESTATE_METRICS_SQL"]
+RATE_VERSIONS_SQL = _STATEMENTS["RATE_VERSIONS_SQL"]

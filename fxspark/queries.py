@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxspark.operators import audit, clean, features, forecast, scoring
+from fxspark.operators import audit, clean, features, feed, forecast, restate, scoring
 from fxspark.plans import jobs
 from fxspark.plans.store import RateStore
-from fxspark.session import new_work_dir
+from fxspark.session import checkpoint_root, new_work_dir
 from fxspark.sources import api, staging
 from fxspark.sources.tables import Tables
 from fxspark.streaming import responses as streams
@@ -125,6 +125,10 @@ def tune_lookback(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.tune_lookback(_clean(Tables(spark, tables_dir)))
 
 
+def compare_forecasters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.compare_forecasters(_clean(Tables(spark, tables_dir)))
+
+
 def backfill_forecasts_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.backfill_forecasts(_clean(Tables(spark, tables_dir)))
 
@@ -267,6 +271,37 @@ def refetch_plan(spark: SparkSession, tables_dir: str, start="2024-09-01", end="
     return api.refetch_plan(_routed(t), t.currencies, start, end)
 
 
+def poll_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
+    return feed.poll_sessions(_routed(Tables(spark, tables_dir)), gap_minutes)
+
+
+def envelope_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.envelope_drift(_routed(Tables(spark, tables_dir)))
+
+
+# --- late corrections --------------------------------------------------------
+
+def restate_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    checkpoint_root(spark)
+    return restate.restate_forecasts(_clean(t), jobs.merged_rates(t.rate_history, t.api_responses, t.currencies))
+
+
+def restate_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    checkpoint_root(spark)
+    return restate.restate_metrics(t.forecast_log, _clean(t), jobs.merged_rates(t.rate_history, t.api_responses, t.currencies))
+
+
+def rate_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    checkpoint_root(spark)
+    routed = _routed(t)
+    currencies = jobs.extended_currencies(t.currencies, routed)
+    fetched = jobs.fetched_rates(t.rate_history, t.staged_rates, api.flatten_responses(routed), currencies)
+    return restate.rate_versions(fetched.join(currencies.select("currency_id"), "currency_id", "left_semi"))
+
+
 def resolve_staged_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return staging.resolve_staged_rates(t.staged_rates, t.currencies)

@@ -23,8 +23,8 @@ from fxspark.plans import jobs
 from fxspark.plans.store import RateStore
 from fxspark.schemas import RESPONSES
 from fxspark.sources import api
+from fxspark.sources.api import RESPONSE_COLUMNS
 
-RESPONSE_COLUMNS = [f.name for f in RESPONSES.fields]
 
 
 def response_stream(

@@ -3,7 +3,7 @@
 import pytest
 
 from fxspark import queries as q
-from fxspark.operators import audit, clean, features, forecast, scoring
+from fxspark.operators import audit, clean, features, feed, forecast, scoring
 from fxspark.plans import jobs
 from fxspark.sources import api, staging
 from fxspark.streaming import responses as streams
@@ -68,6 +68,11 @@ FRAMES = {
     "symbol_changes": (q.symbol_changes, api.SYMBOL_CHANGES_SQL),
     "correction_diffs": (q.correction_diffs, api.CORRECTION_DIFFS_SQL),
     "refetch_plan": (q.refetch_plan, api.REFETCH_PLAN_SQL),
+    "poll_sessions": (q.poll_sessions, feed.POLL_SESSIONS_SQL),
+    "envelope_drift": (q.envelope_drift, feed.ENVELOPE_DRIFT_SQL),
+    "restate_forecasts": (q.restate_forecasts, jobs.RESTATE_FORECASTS_SQL),
+    "restate_metrics": (q.restate_metrics, jobs.RESTATE_METRICS_SQL),
+    "rate_versions": (q.rate_versions, jobs.RATE_VERSIONS_SQL),
 }
 
 WRITERS = {
