@@ -213,11 +213,25 @@ def similar_groups(docs: DataFrame, *, width: int = 5, percent: int = 80, id: st
         order = np.lexsort(pairs)
         pairs = pairs[:, order]
         new = np.flatnonzero(np.r_[True, (pairs[:, 1:] != pairs[:, :-1]).any(axis=0)][: pairs.shape[1]])
-        return pa.table({"leader": pairs[0, new], "id": pairs[1, new], "shared": np.diff(np.r_[new, pairs.shape[1]])})
+        found = np.stack([pairs[1, new], pairs[0, new], np.diff(np.r_[new, pairs.shape[1]])], axis=1)
+        to = (mix(found[:, 0].astype(np.uint64)) % np.uint64(slots)).astype(np.int64)
+        order = np.argsort(to, kind="stable")
+        there, at = np.unique(to[order], return_index=True)
+        packed = [x.tobytes() for x in np.split(found[order], at[1:])][: len(there)]
+        return pa.table({"documents": there, "met": pa.array(packed, pa.binary())})
+
+    def gathered(table: pa.Table) -> pa.Table:
+        """Add up what the slots found for each document."""
+        found = np.frombuffer(b"".join(table["met"].to_pylist()), np.int64).reshape(-1, 3)
+        ids, leaders, shared = found[np.lexsort((found[:, 1], found[:, 0]))].T
+        first = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
+        new = np.r_[True, (ids[1:] != ids[:-1]) | (leaders[1:] != leaders[:-1])]
+        offsets = np.r_[0, np.cumsum(np.add.reduceat(new.astype(np.int64), first))].astype(np.int32)
+        return pa.table({"id": ids[first], "shared": np.add.reduceat(shared, first), "leaders": pa.ListArray.from_arrays(offsets, leaders[new])})
 
     dealt_rare = equal.select("first", "rare").mapInArrow(dealt, "slot long, tokens binary, ids binary")
-    met_at = dealt_rare.groupBy("slot").applyInArrow(met, "leader long, id long, shared long")
-    met_at = met_at.groupBy("id").agg(F.sum("shared").alias("shared"), F.collect_set("leader").alias("leaders"))
+    # One packed row for each slot and group of documents, not one for each pair that a slot finds.
+    met_at = dealt_rare.groupBy("slot").applyInArrow(met, "documents long, met binary").groupBy("documents").applyInArrow(gathered, "id long, shared long, leaders array<long>")
     least = F.floor(1 + F.floor(F.col("n") * percent / 100) / 20)  # for the smallest set that could be similar
     meetings = met_at.join(equal.select(F.col("first").alias("id"), "n"), "id").where(F.col("shared") >= least).select("id", F.explode("leaders").alias("leader")).distinct().checkpoint()
 
