@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,20 +17,32 @@ def tempered_weights(docs: DataFrame, power: float = 0.5, *, source: str = "sour
     return docs.groupBy(F.col(source).alias("source")).agg(F.pow(F.sum(F.length(F.coalesce(text, F.lit("")))), F.lit(power)).alias("weight"))
 
 
-def _poisson_steps(rate: Column) -> Column:
-    """The Poisson distribution function at 0, 1, 2, ... as far as a draw can reach it.
+def _log_factorial(k: Column) -> Column:
+    x = k.cast("double")
+    series = (x + 0.5) * F.log(x) - x + F.lit(0.5 * math.log(2 * math.pi)) + 1 / (12 * x) - 1 / (360 * x**3) + 1 / (1260 * x**5)
+    return F.when(k <= 20, F.log(F.factorial(F.least(k, F.lit(20))).cast("double"))).otherwise(series)
+
+
+def _poisson_terms(rate: Column) -> tuple[Column, Column]:
+    """The least count that a draw can reach, and the Poisson probabilities from there on as far as any can.
 
-    Terms are built from their logarithms, so a large rate doesn't underflow.
+    Only counts near the rate are listed, about 24 times its square root. Terms are built from their logarithms, so none underflows.
     """
-    reach = F.ceil(rate + 12 * F.sqrt(rate) + 30).cast("int")
-    start = F.struct(F.lit(0.0).alias("log_factorial"), F.lit(0.0).alias("total"), F.array().cast("array<double>").alias("steps"))
+    reach = 12 * F.sqrt(rate) + 30
+    first = F.greatest(F.floor(rate - reach), F.lit(0))
+    terms = F.transform(F.sequence(first, F.ceil(rate + reach)), lambda k: F.exp(k * F.log(rate) - rate - _log_factorial(k)))
+    return first, F.when(rate > 0, terms).otherwise(F.array(F.lit(1.0)))
+
+
+def _inverted(first: Column, terms: Column, draw: Column) -> Column:
+    """How often a document occurs: the number of counts whose cumulative probability the draw exceeds."""
+    start = F.struct(F.lit(0.0).alias("total"), first.cast("long").alias("times"))
 
-    def step(done: Column, k: Column) -> Column:
-        log_factorial = done.log_factorial + F.when(k > 0, F.log(F.greatest(k, F.lit(1)).cast("double"))).otherwise(0.0)
-        total = done.total + F.exp(k * F.log(rate) - rate - log_factorial)
-        return F.struct(log_factorial.alias("log_factorial"), total.alias("total"), F.concat(done.steps, F.array(total)).alias("steps"))
+    def step(done: Column, term: Column) -> Column:
+        total = done.total + term
+        return F.struct(total.alias("total"), (done.times + F.when(total <= draw, 1).otherwise(0)).alias("times"))
 
-    return F.when(rate > 0, F.aggregate(F.sequence(F.lit(0), reach), start, step, lambda done: done.steps)).otherwise(F.array(F.lit(1.0)))
+    return F.aggregate(terms, start, step, lambda done: done.times)
 
 
 def mix_sources(
@@ -56,7 +70,8 @@ def mix_sources(
     known = chars.join(weights, F.col("__source").eqNullSafe(F.col("__named"))).where(F.col("chars") > 0)
     total = known.agg(F.sum("chars").alias("all_chars"), F.sum("weight").alias("all_weights"), F.count("*").alias("n")).first()
     rate = F.lit(size) * F.col("weight") / F.lit(total.all_weights) * F.lit(total.all_chars) / F.col("chars")
-    rates = known.select("__source", _poisson_steps(rate).alias("__steps"))
+    first, terms = _poisson_terms(rate)
+    rates = known.select("__source", first.alias("__first"), terms.alias("__terms"))
     if total.n <= MAX_BROADCAST_SOURCES:
         rates = F.broadcast(rates)
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col(id), F.col(text)), F.lit(_DRAWS)) / F.lit(float(_DRAWS))
@@ -64,10 +79,10 @@ def mix_sources(
     return (
         docs.join(rates, F.col(source).eqNullSafe(F.col("__source")))
         .withColumn("__draw", draw)
-        .withColumn("__times", F.size(F.filter("__steps", lambda step: step <= F.col("__draw"))))
+        .withColumn("__times", _inverted(F.col("__first"), F.col("__terms"), F.col("__draw")))
         .where(F.col("__times") > 0)
         .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("__times") - 1)))
-        .drop("__source", "__steps", "__draw", "__times")
+        .drop("__source", "__first", "__terms", "__draw", "__times")
         .withColumn("__order", order)
         .repartition("__order")
         .sortWithinPartitions("__order")

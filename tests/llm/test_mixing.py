@@ -38,3 +38,17 @@ def test_odd_rows_and_empty_tables(spark):
     nothing = spark.createDataFrame([], SCHEMA)
     assert mix_sources(nothing, tempered_weights(nothing)).collect() == []
     assert mix_sources(docs, spark.createDataFrame([], "source string, weight double")).collect() == []
+
+
+def test_counts_invert_the_distribution_at_any_rate(spark):
+    docs = spark.range(40).select(F.col("id").alias("doc_id"), F.lit("word").alias("text"), F.lit("a").alias("source"))
+    weights = spark.createDataFrame([("a", 1.0)], "source string, weight double")
+    draws = {r[0]: (r[1] % 2**52) / 2**52 for r in docs.select("doc_id", F.xxhash64(F.lit(0), "doc_id", "text")).collect()}
+    for rate in (0.2, 1.0, 30.0, 5000.0, 1e6):
+        sample = docs if rate < 1e6 else docs.where("doc_id < 3")
+        found = {r[0]: r[1] for r in mix_sources(sample, weights, size=rate).groupBy("doc_id").count().collect()}
+        for k in range(sample.count()):
+            total, times = 0.0, max(0, int(rate - 15 * math.sqrt(rate)) - 50)
+            while (total := total + math.exp(times * math.log(rate) - rate - math.lgamma(times + 1))) <= draws[k]:
+                times += 1
+            assert found.get(k, 0) == times, (rate, k)
