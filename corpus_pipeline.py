@@ -30,12 +30,12 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of similar ones; documents without an id stay."""
+    """The document with the smallest id of each group of similar ones; documents without an id stay, and equal rows count once."""
     grouped = similar_groups(docs).where("component_id is null or component_id = doc_id").select(docs.columns)
     known = docs.where("doc_id is not null")
     if known.groupBy("doc_id").count().where("count > 1").isEmpty():
         return grouped
-    return grouped.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(grouped.where("doc_id is null"))
+    return grouped.where("doc_id is not null").dropDuplicates(["doc_id", "text"]).unionByName(grouped.where("doc_id is null"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
