@@ -52,6 +52,27 @@ def signed_stats(a: Column, p: Column, d: Column) -> dict[str, Column]:
     }
 
 
+def merged_stats(prefix: str) -> list[Column]:
+    """The statistics of two sets of pairs together: one set's in the columns
+    named in STAT_NAMES, the other's, or nulls, in those with ``prefix``. The
+    variances are merged around both means, so pegged series stay exact."""
+
+    def both(name: str, zero=0) -> tuple[Column, Column]:
+        return F.coalesce(F.col(name), F.lit(zero)), F.coalesce(F.col(prefix + name), F.lit(zero))
+
+    def total(name: str) -> Column:
+        mine, other = F.col(name), F.col(prefix + name)
+        return F.coalesce(mine + other, mine, other)
+
+    (n, m), (s, t), (v, w) = both("n"), both("s_a", 0.0), both("var_a", 0.0)
+    apart = F.when((n > 0) & (m > 0), s / n - t / m).otherwise(F.lit(0.0))
+    variance = F.when(n + m > 0, (n * v + m * w) / (n + m) + apart * apart * (n / (n + m)) * (m / (n + m)))
+    merged = {name: total(name) for name in ("n", "s_err", "s_pct", "zeros", "sse", "s_a")}
+    merged |= {"max_a": F.greatest("max_a", prefix + "max_a"), "min_a": F.least("min_a", prefix + "min_a"), "var_a": variance}
+    merged["last_date"] = F.greatest("last_date", prefix + "last_date")
+    return [merged[name].alias(name) for name in STAT_NAMES]
+
+
 def textbook_stats(a: Column, p: Column, d: Column) -> dict[str, Column]:
     """Aggregates behind the textbook metrics; callers pass complete pairs only."""
     return {

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxspark.functions.dates import day_number
-from fxspark.functions.metrics import finish_metrics, signed_stats, textbook_stats
+from fxspark.functions.metrics import STAT_NAMES, finish_metrics, merged_stats, signed_stats, textbook_stats
 from fxspark.operators.clean import CLEAN_RATES_SQL
 from fxspark.schemas import METRIC_NAMES
 
@@ -112,8 +112,8 @@ def approx_error_quantiles(forecast_log: DataFrame, clean: DataFrame, accuracy:
     return q.select("currency_id", "pairs", F.col("q")[0].alias("q50"), F.col("q")[1].alias("q90"), F.col("q")[2].alias("q99"))
 
 
-def backfill_metrics(forecast_log: DataFrame, clean: DataFrame) -> DataFrame:
-    """Cumulative scores as of every run date of the forecast log.
+def metric_states(forecast_log: DataFrame, clean: DataFrame, since=None, before: DataFrame | None = None) -> DataFrame:
+    """The statistics behind the cumulative scores as of every run date of the forecast log.
 
     A pair joins run r once both its forecast was logged (run_date <= r) and
     its actual is stored (date <= r); call that its effective date e. Running
@@ -121,8 +121,18 @@ def backfill_metrics(forecast_log: DataFrame, clean: DataFrame) -> DataFrame:
     one shuffle. Each statistic row then covers the run dates from its e up
     to the day before the currency's next e, so a currency without new pairs
     repeats its scores, as daily runs append them again.
+
+    With ``since``, a date literal, and the states ``before`` it (those of the last earlier run,
+    one row per currency), only runs from that date on are given, and only
+    pairs that take effect from then on are read and added to these states.
     """
-    p = pairs(forecast_log, clean).withColumn("effective", F.greatest("run_date", "date"))
+    effective = F.greatest("run_date", "date")
+    if since is not None:
+        forecast_log = forecast_log.where(effective >= since)
+    p = pairs(forecast_log, clean).select("currency_id", "date", "actual", "predicted", effective.alias("effective"))
+    if before is not None:
+        # A currency without new pairs keeps its state: an empty pair stands for it.
+        p = p.unionByName(before.select("currency_id", since.alias("effective")), allowMissingColumns=True)
     a, pr, d = F.col("actual"), F.col("predicted"), F.col("date")
     running = Window.partitionBy("currency_id").orderBy(day_number(F.col("effective"))).rangeBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -134,6 +144,8 @@ def backfill_metrics(forecast_log: DataFrame, clean: DataFrame) -> DataFrame:
     steps = stepped.where(F.col("next_row").isNull() | (F.col("next_row") != F.col("effective")))
     steps = steps.withColumn("next_effective", F.lead("effective").over(by_row))
     run_dates = forecast_log.select("run_date").distinct()
+    if since is not None:
+        run_dates = run_dates.where(F.col("run_date") >= since)
     last_run = run_dates.agg(F.max("run_date")).scalar()
     until = F.coalesce(F.date_sub("next_effective", 1), last_run)
     covered = steps.select(
@@ -147,9 +159,21 @@ def backfill_metrics(forecast_log: DataFrame, clean: DataFrame) -> DataFrame:
         "run_date",
         "left_semi",
     )
-    return covered.select(
-        "run_date", F.col("last_date").alias("date"), "currency_id", *finish_metrics("signed")
-    )
+    states = covered.select("run_date", "currency_id", *STAT_NAMES)
+    if before is None:
+        return states
+    earlier = before.select("currency_id", *(F.col(name).alias(f"before_{name}") for name in STAT_NAMES))
+    return states.join(earlier, "currency_id", "left").select("run_date", "currency_id", *merged_stats("before_"))
+
+
+def metrics_of(states: DataFrame) -> DataFrame:
+    """The seven metrics of each run date and currency from its statistics."""
+    return states.select("run_date", F.col("last_date").alias("date"), "currency_id", *finish_metrics("signed"))
+
+
+def backfill_metrics(forecast_log: DataFrame, clean: DataFrame) -> DataFrame:
+    """Cumulative scores as of every run date of the forecast log."""
+    return metrics_of(metric_states(forecast_log, clean))
 
 
 def metrics_report(metrics: DataFrame, currencies: DataFrame) -> DataFrame:

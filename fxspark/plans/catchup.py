@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from fxspark.functions.dates import as_date
 from fxspark.functions.rates import nan_to_null
-from fxspark.operators import scoring
 from fxspark.operators.forecast import LOOKBACK_DAYS
 from fxspark.plans import jobs
 from fxspark.plans.store import DATASETS, RateStore
@@ -99,8 +98,7 @@ def load_runs(store: RateStore, days: list) -> None:
         store.replace_partitions("rates", latest_run(loaded.where(F.col("rate_date").isin(dates))))
         forecasts = forecasts_by_run(loaded).where(F.col("run_date").isin(days))
         store.replace_partitions("forecasts", forecasts.withColumn("forecast_id", F.lit(None).cast("long")), values=days)
-        metrics = scoring.backfill_metrics(jobs.store_forecast_log(store), jobs.store_clean(store))
-        store.replace_partitions("metrics", metrics.where(F.col("run_date").isin(days)), values=days)
+        jobs.refresh_metrics(store, min(dates + days), days)
         jobs.write_features(store, new.select("currency_id"))
         jobs.refresh_snapshots(store)
     store.append("runs", store.spark.createDataFrame([(d,) for d in days], store.schema("runs")))

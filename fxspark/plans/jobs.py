@@ -22,6 +22,8 @@ from fxspark.plans.store import DATASETS, RateStore
 from fxspark.sources import api, staging
 from fxspark.sources.tables import Tables
 
+# Earlier than any rate.
+FIRST_DATE = "0001-01-01"
 RATE_COLUMNS = ["rate_date", "currency_id", "rate", "fetched_at"]
 
 
@@ -70,6 +72,7 @@ def compact_rates(store: RateStore, rate_history: DataFrame | None = None, curre
     source = store.read("rates") if rate_history is None else rate_history
     dims = store.read("currencies") if currencies is None else currencies
     store.replace("rates", compact(source, dims))
+    mark_stale(store, FIRST_DATE)
     return store.read("rates")
 
 
@@ -150,6 +153,7 @@ def upsert_rates(store: RateStore, candidates: DataFrame) -> None:
     existing = store.read("rates").where(F.col("rate_date").isin(touched))
     merged = clean_ops.dedupe_latest(existing.unionByName(candidates)).select(*RATE_COLUMNS)
     store.replace_partitions("rates", merged)
+    mark_stale(store, min(touched))
 
 
 def landed_candidates(flat: DataFrame, currencies: DataFrame) -> DataFrame:
@@ -221,6 +225,7 @@ def append_forecasts(store: RateStore, run_date=None, rates: DataFrame | None =
         F.lit(None).cast("long").alias("forecast_id"),
     )
     store.replace_partitions("forecasts", rows)
+    mark_stale(store, run_date)
     return store.read("forecasts").where(F.col("run_date") == as_date(run_date))
 
 
@@ -258,6 +263,36 @@ def backfill_metrics(store: RateStore, forecast_log: DataFrame | None = None, cl
     return store.read("metrics")
 
 
+def mark_stale(store: RateStore, since) -> None:
+    """Note that scores of runs from ``since`` on may have changed, if the store holds the statistics of any."""
+    if store.exists("metric_states"):
+        store.append("stale_states", store.spark.range(1).select(as_date(since).alias("since")))
+
+
+def refresh_metrics(store: RateStore, earliest, runs: list | None = None) -> None:
+    """Score again every run from ``earliest`` on, the first date whose rate or forecast changed; with ``runs`` write only those.
+
+    Earlier pairs can't have changed, so the statistics stored for the last run before that date are carried on. Where they are missing or
+    stale, as in a store migrated from tables, all runs are scored once.
+    """
+    since = as_date(earliest)
+    log, clean = store_forecast_log(store), store_clean(store)
+    last = store.read("forecasts").where(F.col("run_date") < since).agg(F.max("run_date")).first()[0]
+    stale = store.read("stale_states").agg(F.min("since")).first()[0]
+    before = None
+    if last is not None and (stale is None or last < stale):
+        before = store.read("metric_states").where(F.col("run_date") == F.lit(last)).checkpoint(eager=True)
+    if before is None or before.isEmpty():
+        states = scoring.metric_states(log, clean)
+    else:
+        states = scoring.metric_states(log, clean, since, before)
+    states = states.checkpoint(eager=True)
+    store.replace_partitions("metric_states", states, materialize=False)
+    store.replace("stale_states", store.spark.createDataFrame([], store.schema("stale_states")))
+    written = F.col("run_date") >= since if runs is None else F.col("run_date").isin(runs)
+    store.replace_partitions("metrics", scoring.metrics_of(states).where(written), materialize=False)
+
+
 def write_features(store: RateStore, currencies_touched: DataFrame | None = None, clean: DataFrame | None = None) -> DataFrame:
     """Rebuild the feature tables, one partition per currency's table.
 
@@ -329,6 +364,7 @@ def rebuild_store(store: RateStore, tables: Tables) -> DataFrame:
     daily = clean_ops.dedupe_latest(fetched_rates(tables.rate_history, tables.staged_rates, flat, currencies))
     merged = daily.join(currencies.select("currency_id"), "currency_id", "left_semi").select(*RATE_COLUMNS)
     store.replace("rates", merged)
+    mark_stale(store, FIRST_DATE)
     backfill_forecasts(store)
     backfill_metrics(store)
     write_features(store)

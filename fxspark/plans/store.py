@@ -6,7 +6,8 @@ that was never written gives an empty frame with its schema.
 Replacing a whole dataset writes a new version folder beside the current one.
 Readers follow the newest version with a completion marker, so a write that
 fails part way changes nothing, and running readers keep the version they
-opened. Superseded versions stay until the storage's retention removes them.
+opened. Superseded versions stay; ``superseded`` lists them for whoever frees
+the storage.
 
 Replacing part of a dataset uses dynamic partition overwrite within the
 current version; a frame that reads the same dataset is checkpointed first, so
@@ -45,6 +46,8 @@ DATASETS: dict[str, tuple[T.StructType, tuple[str, ...]]] = {
     "runs": (schemas.RUNS, ()),
     "forecasts": (FORECAST_STORE, ("run_date",)),
     "metrics": (schemas.METRICS, ("run_date",)),
+    "metric_states": (schemas.METRIC_STATES, ("run_date",)),
+    "stale_states": (schemas.STALE_STATES, ()),
     "rejects": (schemas.REJECTS, ("run_date",)),
     "staged_rejects": (STAGED_REJECTS, ("run_date",)),
     "features": (schemas.FEATURES, ("feature_table",)),
@@ -78,6 +81,15 @@ class RateStore:
         versions = self._versions(name)
         return f"{self.path(name)}/{versions[-1]}" if versions else None
 
+    def superseded(self) -> list[str]:
+        """Folders of all datasets that no read starting now needs.
+
+        Age says nothing about it: a dataset that only grows keeps its first
+        version for ever. Folders without a completion marker may belong to a
+        write that is still running and are not listed.
+        """
+        return [f"{self.path(name)}/{version}" for name in DATASETS for version in self._versions(name)[:-1]]
+
     def exists(self, name: str) -> bool:
         return self._current(name) is not None
 

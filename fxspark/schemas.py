@@ -77,6 +77,25 @@ METRICS = T.StructType(
     + [T.StructField(m, T.DoubleType()) for m in METRIC_NAMES]
 )
 
+# The statistics behind each run's scores, from which later runs go on.
+METRIC_STATES = T.StructType([
+    T.StructField("run_date", T.DateType()),
+    T.StructField("currency_id", T.LongType()),
+    T.StructField("n", T.LongType()),
+    T.StructField("s_err", T.DoubleType()),
+    T.StructField("s_pct", T.DoubleType()),
+    T.StructField("zeros", T.LongType()),
+    T.StructField("sse", T.DoubleType()),
+    T.StructField("s_a", T.DoubleType()),
+    T.StructField("max_a", T.DoubleType()),
+    T.StructField("min_a", T.DoubleType()),
+    T.StructField("var_a", T.DoubleType()),
+    T.StructField("last_date", T.DateType()),
+])
+
+# Dates from which stored statistics no longer hold, because rates or forecasts changed.
+STALE_STATES = T.StructType([T.StructField("since", T.DateType())])
+
 METRICS_REPORT = T.StructType(
     [
         T.StructField("run_date", T.DateType()),

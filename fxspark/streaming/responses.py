@@ -201,7 +201,6 @@ def refresh_from(store: RateStore, earliest, touched_currencies: DataFrame) -> N
     runs from that date, and the touched currencies' feature tables."""
     from fxspark.functions.dates import as_date
     from fxspark.operators import forecast as forecast_ops
-    from fxspark.operators import scoring
 
     start = as_date(earliest)
     clean = jobs.store_clean(store)
@@ -210,8 +209,7 @@ def refresh_from(store: RateStore, earliest, touched_currencies: DataFrame) -> N
         "run_date", "date", "currency_id", "rate", F.lit(None).cast("long").alias("forecast_id")
     )
     store.replace_partitions("forecasts", forecasts)
-    metrics = scoring.backfill_metrics(jobs.store_forecast_log(store), clean).where(F.col("run_date") >= start)
-    store.replace_partitions("metrics", metrics)
+    jobs.refresh_metrics(store, earliest)
     jobs.write_features(store, touched_currencies)
 
 
