@@ -58,7 +58,7 @@ def test_backfills_have_no_cartesian_products(spark, tables):
 
 def test_each_response_body_is_parsed_once(spark, tables):
     def parses(df):
-        return df._jdf.queryExecution().optimizedPlan().toString().count("parse_json")
+        return df._jdf.queryExecution().optimizedPlan().toString().count("parseJson")
 
     once = parses(q.route_responses(spark, tables))
     assert once > 0
