@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fxspark.llm.gru import ClassModel
+from fxspark.llm.gru import FactoredModel
 from fxspark.llm.language_model import score_documents
 from tests.llm.helpers import SCHEMA, documents
 
@@ -28,7 +28,7 @@ def test_counts_and_better_than_words_alone(spark, monkeypatch, broadcast):
     texts = [two_languages(k) for k in range(300)] + [None, "", "New Words", "Ü ü", two_languages(1).upper(), " ".join(two_languages(k) for k in range(400))]
     counts = Counter(t for k, x in enumerate(texts) if k % 3 for t in tokens(x))
     total, distinct = sum(counts.values()), len(counts)
-    docs = documents(spark, texts).withColumn("score", F.lit("old"))
+    docs = documents(spark, texts).withColumns({"score": F.lit("old"), "known_log": F.lit("kept")})
     better = []
     for r in score_documents(docs, F.col("doc_id") % 3 != 0).collect():
         own = tokens(texts[r.doc_id])
@@ -41,14 +41,14 @@ def test_counts_and_better_than_words_alone(spark, monkeypatch, broadcast):
 
 def test_gradient_and_state_carried_across_windows():
     draw = np.random.default_rng(1)
-    model = ClassModel(np.array([3.0, 2.0, 5.0, 1.0]))
+    model = FactoredModel(np.array([[3.0, 2.0], [5.0, 1.0]]))
     model.weights = {k: w.astype(float) for k, w in model.weights.items()}
     before, wanted = draw.integers(0, 5, (6, 3)), draw.integers(0, 4, (6, 3))
     used = draw.random((6, 3)) < 0.8
 
     def loss():
         states = np.concatenate([s[-1] for s in model._forward(before, np.zeros((3, 16)))])
-        return -model._log_probabilities(states)[np.arange(18), wanted.ravel()][used.ravel()].mean()
+        return -model._log_probabilities(states, wanted.ravel())[used.ravel()].mean()
 
     slopes = model._slopes(wanted, before, used, model._forward(before, np.zeros((3, 16))))
     for name, w in model.weights.items():
@@ -67,6 +67,13 @@ def test_gradient_and_state_carried_across_windows():
     assert model.score(np.r_[long, short], np.array([100, 107])) == pytest.approx(alone, abs=1e-3)
 
 
+def test_order_of_words_with_the_same_first_letters(spark):
+    texts = [" ".join(["they", "thank", "those", "three"][(k + j) % 4] for j in range(400)) for k in range(400)]
+    swapped = " ".join(["they", "those", "thank", "three"][j % 4] for j in range(400))
+    scores = {r.text: r.score for r in score_documents(documents(spark, [*texts, swapped]), F.col("doc_id") < 400).collect()}
+    assert scores[texts[0]] > scores[swapped] + 5
+
+
 def test_empty_tables(spark):
     assert score_documents(spark.createDataFrame([], SCHEMA), F.lit(True)).collect() == []
     row = score_documents(documents(spark, ["a b"]), F.lit(False)).first()
