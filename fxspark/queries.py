@@ -18,6 +18,7 @@ from fxspark.session import checkpoint_root, new_work_dir
 from fxspark.sources import api, staging
 from fxspark.sources.tables import Tables
 from fxspark.streaming import responses as streams
+from fxspark.streaming import scores
 
 
 def _clean(t: Tables) -> DataFrame:
@@ -422,9 +423,9 @@ def daily_run(spark: SparkSession, tables_dir: str, run_date="2024-09-01") -> Da
 
 
 
-def _feed(tables_dir: str) -> str:
-    """The landed responses as a path pattern: a stream reads what it matches, be it one file or a folder of files."""
-    return f"{tables_dir}/api_responses.parque[t]"
+def _feed(tables_dir: str, table: str = "api_responses") -> str:
+    """A landed table, the responses unless named, as a path pattern: a stream reads what it matches, be it one file or a folder of files."""
+    return f"{tables_dir}/{table}.parque[t]"
 
 
 def stream_ingest_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -449,6 +450,12 @@ def stream_dedupe_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streams.stream_dedupe_responses(spark, _feed(tables_dir), f"{root}/out", f"{root}/checkpoint")
 
 
+def stream_score_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "stream-score-forecasts")
+    feeds = _feed(tables_dir, "rate_history"), _feed(tables_dir, "forecast_log")
+    return scores.stream_score_forecasts(spark, *feeds, f"{root}/out", f"{root}/checkpoint", Tables(spark, tables_dir).currencies)
+
+
 def incremental_catchup(spark: SparkSession, tables_dir: str) -> DataFrame:
     store, _ = _store(spark, tables_dir, "incremental-catchup")
     return streams.incremental_catchup(spark, _feed(tables_dir), store, f"{store.root}/_checkpoint")
