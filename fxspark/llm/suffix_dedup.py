@@ -104,7 +104,9 @@ def _shared_anchors(texts: DataFrame, length: int) -> DataFrame:
         row = np.empty(len(order), np.int64)
         row[order] = np.cumsum(new) - 1
         rows = np.repeat(row, held)
-        own, order = order[new], np.lexsort((hashes, rows))
+        own, order = order[new], np.lexsort((homes, hashes, rows))
+        same = (rows[order[1:]] == rows[order[:-1]]) & (hashes[order[1:]] == hashes[order[:-1]]) & (homes[order[1:]] == homes[order[:-1]])
+        order = order[np.r_[True, ~same]]
         cuts = np.searchsorted(rows[order], np.arange(1, len(own)))
         blobs = [pa.array([x.tobytes() for x in np.split(c[order], cuts)], pa.binary()) for c in (hashes, homes)]
         return pa.table([pa.array(ids[own]), pa.array(keys[own]), *blobs], ["id", "key", "hashes", "homes"])
@@ -133,7 +135,8 @@ class _Arrived:
 
     def add(self, home: int, id: int, key: int, start: int, piece: bytes) -> list[tuple[int, int, int, int]]:
         """Take a piece in; one that a smaller document sent before is covered as a whole."""
-        out = self.covered() if self.size >= SORTED_BYTES else []
+        # What is kept of a home is dropped when the next one begins, so its last pieces are compared before.
+        out = self.covered() if self.size >= SORTED_BYTES or (home != self.home and self.kept and self.new) else []
         if home != self.home:  # equal windows have one home, so later pieces don't need what is kept of the last one
             self.home, self.kept = home, []
             if not self.new:
@@ -182,9 +185,10 @@ def repeated_spans(docs: DataFrame, *, length: int, id: str, text: str) -> DataF
             for k, (own_id, key, shared, homes) in enumerate(zip(*(batch[c].to_pylist() for c in ("id", "key", "hashes", "homes")), strict=True)):
                 shared, homes = np.frombuffer(shared, np.uint32), np.frombuffer(homes, np.int64)
                 own, own_hashes = at[first[k] : first[k + 1]], hashes[first[k] : first[k + 1]]
-                near = np.minimum(np.searchsorted(shared, own_hashes), len(shared) - 1)
-                hit = shared[near] == own_hashes
-                own, home = own[hit], homes[near][hit]
+                near = np.searchsorted(shared, own_hashes)
+                found = np.searchsorted(shared, own_hashes, side="right") - near  # several where different anchors have one short hash
+                own = np.repeat(own, found)
+                home = homes[np.repeat(near - np.cumsum(found) + found, found) + np.arange(len(own))]
                 for h in np.unique(home).tolist():
                     starts, ends = _runs(np.maximum(own[home == h] - (length - ANCHOR), offsets[k]), 2 * length - ANCHOR)
                     for a, b in zip(starts.tolist(), np.minimum(ends, offsets[k + 1]).tolist(), strict=True):

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from fxspark.llm.suffix_array import repeated_windows, suffix_array
-from fxspark.llm.suffix_dedup import remove_repeats
+from fxspark.llm.suffix_dedup import _Arrived, remove_repeats
 from tests.llm.helpers import SCHEMA, documents, edited, prose
 
 
@@ -61,3 +61,12 @@ def test_repeated_windows_match_a_direct_search():
         for start, group in zip(*(x.tolist() for x in repeated_windows([np.frombuffer(t, np.uint8) for t in texts], length)), strict=True):
             found.setdefault(group, []).append(start)
         assert sorted(map(sorted, found.values())) == sorted(p for p in places.values() if len(p) > 1)
+
+
+def test_last_text_of_a_large_home_is_compared_with_what_was_kept(monkeypatch):
+    monkeypatch.setattr("fxspark.llm.suffix_dedup.SORTED_BYTES", 300)
+    passage = " ".join(prose(1, 60)).encode()[:200]
+    arrived = _Arrived(50)
+    pieces = [(1, 1, passage), (1, 2, " ".join(prose(2, 60)).encode()[:200]), (1, 3, b"x" * 60), (1, 4, passage[20:120]), (2, 5, b"y" * 60)]
+    found = [span for home, id, piece in pieces for span in arrived.add(home, id, 0, 0, piece)]
+    assert [*found, *arrived.covered()] == [(4, 0, 0, 100)]
