@@ -1,99 +1,34 @@
-"""Suffix arrays in linear time by grouping, and the passages that they show to repeat.
+"""Suffix arrays by prefix doubling, and the passages that they show to repeat.
 
-A suffix's Lyndon prefix ends where the next smaller suffix starts. The first phase sorts the suffixes into groups with
-equal Lyndon prefixes: groups are taken from the largest down, and each moves the nearest suffixes to the left that lie in smaller
-groups, since these start with what they had so far followed by the group's prefix. The second phase fills the
-array from the left; whatever stands before a placed suffix is next in its group.
+Suffixes are first sorted by their first symbol. Each round then sorts those that still tie by the rank of what follows the part
+already compared, so this part doubles. Suffixes that stand alone are in place and take no further part.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from itertools import accumulate
-
 import numpy as np
 
+from fxspark.llm.text import mix
+
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """Start of each suffix in sorted order; a suffix comes before its own continuations."""
-    _, ranks = np.unique(symbols, return_inverse=True)
-    ranks = np.r_[ranks + 1, 0]  # an end below every symbol
-    n = len(ranks)
-    order = np.argsort(ranks, kind="stable").tolist()
-    sizes = np.bincount(ranks).tolist()
-    starts = [0, *accumulate(sizes)]
-    group = np.array(starts)[ranks].tolist()  # a group is named by where it starts in the order
-    place = np.empty(n, np.int64)
-    place[order] = np.arange(n)
-    place = place.tolist()
-    size = dict(zip(starts, sizes, strict=False))
-    previous = [-1] * n
-
-    top = n - 1
-    while top > 0:
-        here = group[order[top]]
-        if here == top:  # most groups hold one suffix, which moves one at most
-            s = order[top]
-            left = s - 1
-            while left >= 0 and group[left] >= here:
-                left = previous[left]
-            previous[s] = left
-            top -= 1
-            if left >= 0 and (count := size[old := group[left]]) > 1:
-                to, at = old + count - 1, place[left]
-                other = order[to]
-                order[to], order[at] = left, other
-                place[left], place[other] = to, at
-                size[old], size[to], group[left] = count - 1, 1, to
-            continue
-        members = order[here : top + 1]
-        members.sort()
-        pointed: dict[int, int] = {}
-        for s in members:
-            left = s - 1
-            while left >= 0 and group[left] >= here:
-                left = previous[left]
-            previous[s] = left
-            if left >= 0:
-                pointed[left] = pointed.get(left, 0) + 1
-        if len(pointed) == 1:
-            levels = [list(pointed)]
-        else:
-            by_count = defaultdict(list)
-            for s, count in pointed.items():
-                by_count[count].append(s)
-            levels = [by_count[count] for count in sorted(by_count, reverse=True)]
-        for level in levels:
-            moved: dict[int, int] = {}
-            for s in level:  # to the end of its group
-                old = group[s]
-                k = moved.get(old, 0) + 1
-                moved[old] = k
-                to, at = old + size[old] - k, place[s]
-                other = order[to]
-                order[to], order[at] = s, other
-                place[s], place[other] = to, at
-            for old, k in moved.items():
-                rest = size[old] - k
-                if rest:
-                    size[old], size[old + rest] = rest, k
-                    for s in order[old + rest : old + rest + k]:
-                        group[s] = old + rest
-        top = here - 1
-
-    free = list(range(n))
-    placed = [False] * n
-    out = [0] * n
-    out[0] = n - 1
-    for i in range(n):
-        s = out[i] - 1
-        while s >= 0 and not placed[s]:
-            own = group[s]
-            out[free[own]] = s
-            free[own] += 1
-            placed[s] = True
-            s = previous[s]
-    return np.array(out[1:], np.int64)
+    n = len(symbols)
+    order = np.argsort(symbols, kind="stable")
+    rank = np.zeros(2 * n + 1, np.int64)  # zero beyond the end, below every suffix
+    tied, keys, compared = np.arange(n), symbols[order], 0
+    while len(tied):
+        new = np.r_[True, keys[1:] != keys[:-1]]
+        first = np.flatnonzero(new)
+        sizes = np.diff(np.r_[first, len(tied)])
+        rank[order[tied]] = np.repeat(tied[first] + 1, sizes)  # a group is named by where it starts in the order
+        tied = tied[np.repeat(sizes > 1, sizes)]
+        compared = max(1, 2 * compared)
+        members = order[tied]
+        keys = rank[members] * (n + 1) + rank[members + compared]
+        sorted_ = np.argsort(keys)
+        order[tied], keys = members[sorted_], keys[sorted_]
+    return order
 
 
 def repeated_sequences(texts: list[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -131,6 +66,28 @@ def _first(packed: np.ndarray, at: np.ndarray, sizes: np.ndarray) -> tuple[np.nd
     return cut(at, sizes), cut(np.minimum(at + 8, len(packed) - 1), sizes - 8)
 
 
+def _grouped(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order in which equal rows stand together, and where in it a new row begins."""
+    hashes = np.zeros(len(columns[0]), np.uint64)
+    for column in columns:
+        hashes = mix(hashes * np.uint64(3) + column.astype(np.uint64))
+    order = np.argsort(hashes)
+
+    def changes(order: np.ndarray) -> np.ndarray:
+        new = np.zeros(len(order), bool)
+        new[:1] = True
+        for column in columns:
+            sorted_ = column[order]
+            new[1:] |= sorted_[1:] != sorted_[:-1]
+        return new
+
+    new, hashes = changes(order), hashes[order]
+    if (new[1:] & (hashes[1:] == hashes[:-1])).any():  # different rows with one hash may stand mixed
+        order = np.lexsort(columns)
+        new = changes(order)
+    return order, new
+
+
 def repeated_windows(texts: list[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray]:
     """Group equal windows of ``length`` bytes over all texts, by their neighbourhood in the suffix array.
 
@@ -186,10 +143,6 @@ def repeated_windows(texts: list[np.ndarray], length: int) -> tuple[np.ndarray,
     for k in range(1, reach + 1):
         at = np.flatnonzero(offset == k)
         group[at] = np.cumsum(common[:-1] < length - k)[own[at]] * (reach + 1) + k
-    high, low = _first(packed, inside, offset)
-    order = np.lexsort((low, high, group))
-    same = np.ones(max(0, len(order) - 1), bool)
-    for column in (high, low, group):
-        same &= column[order[1:]] == column[order[:-1]]
-    again = np.r_[same, False] | np.r_[False, same] if len(order) else np.empty(0, bool)
-    return inside[order][again], np.cumsum(~np.r_[False, same])[: len(order)][again]
+    order, new = _grouped(group, *_first(packed, inside, offset))
+    again = ~new | ~np.r_[new[1:], True]
+    return inside[order][again], np.cumsum(new)[again]

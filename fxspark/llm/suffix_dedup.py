@@ -172,17 +172,26 @@ class _Arrived:
         return out
 
 
-def repeated_spans(docs: DataFrame, *, length: int, id: str, text: str) -> DataFrame:
-    """``id``, ``key`` (hash of the text) and ``spans``: byte ranges covered by windows that also start in a document with a smaller id."""
-    texts = docs.where(F.col(id).isNotNull() & (F.octet_length(text) >= length)).select(F.col(id).cast("long").alias("id"), F.xxhash64(text).alias("key"), F.col(text).alias("text"))
+def _with_found(dealt: DataFrame, found: DataFrame, *columns: str) -> DataFrame:
+    """``dealt`` with what was found for each row. As a left join of all its columns this reads the same shuffled rows every time."""
+    named = found.select(F.col("id").alias("__own_id"), F.col("key").alias("__own_key"), *(F.col(c).alias(f"__{c}") for c in columns))
+    return dealt.join(named, (F.col("__id") == F.col("__own_id")) & (F.col("__key") == F.col("__own_key")), "left").drop("__own_id", "__own_key")
+
+
+def repeated_spans(keyed: DataFrame, dealt: DataFrame, *, length: int, text: str) -> DataFrame:
+    """``id``, ``key`` and ``spans``: byte ranges covered by windows that also start in a document with a smaller id.
+
+    ``keyed`` has the columns ``__id`` and ``__key`` (hash of the text); ``dealt`` has the same rows, partitioned by these.
+    """
+    texts = keyed.where(F.col("__id").isNotNull() & (F.octet_length(text) >= length)).select(F.col("__id").alias("id"), F.col("__key").alias("key"), F.col(text).alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in byte_slices(batches, "text"):
-            data, offsets = utf8(batch["text"])
+        for batch in byte_slices((b.filter(b["__hashes"].is_valid()) for b in batches), text):
+            data, offsets = utf8(batch[text])
             at, hashes = anchors(data, offsets, length)
             first, out = np.searchsorted(at, offsets), []
             hashes = (hashes >> np.uint64(32)).astype(np.uint32)
-            for k, (own_id, key, shared, homes) in enumerate(zip(*(batch[c].to_pylist() for c in ("id", "key", "hashes", "homes")), strict=True)):
+            for k, (own_id, key, shared, homes) in enumerate(zip(*(batch[c].to_pylist() for c in ("__id", "__key", "__hashes", "__homes")), strict=True)):
                 shared, homes = np.frombuffer(shared, np.uint32), np.frombuffer(homes, np.int64)
                 own, own_hashes = at[first[k] : first[k + 1]], hashes[first[k] : first[k + 1]]
                 near = np.searchsorted(shared, own_hashes)
@@ -209,7 +218,7 @@ def repeated_spans(docs: DataFrame, *, length: int, id: str, text: str) -> DataF
         if out := arrived.covered():
             yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*out, strict=True)], schema=kind)
 
-    pieces = texts.join(_shared_anchors(texts, length), ["id", "key"]).mapInArrow(cut, "home long, id long, key long, start long, piece binary")
+    pieces = _with_found(dealt, _shared_anchors(texts, length), "hashes", "homes").mapInArrow(cut, "home long, id long, key long, start long, piece binary")
     spans = pieces.repartition("home").sortWithinPartitions("home", "id").mapInArrow(compared, "id long, key long, start long, end long")
     return spans.groupBy("id", "key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
 
@@ -222,8 +231,9 @@ def remove_repeats(docs: DataFrame, *, length: int = 50, id: str = "doc_id", tex
     the same names. Ids are integers. A null text is empty. Rows that share an id don't cover each other; a row without one stays whole.
     """
     docs = docs.drop("kept", "n_bytes", "n_removed", "spans")
-    spans = repeated_spans(docs, length=length, id=id, text=text).select(F.col("id").alias("__id"), F.col("key").alias("__key"), F.col("spans").alias("__spans"))
-    joined = docs.join(spans, (F.col(id).cast("long") == F.col("__id")) & (F.xxhash64(text) == F.col("__key")), "left").drop("__id", "__key")
+    keyed = docs.withColumns({"__id": F.col(id).cast("long"), "__key": F.xxhash64(text)})
+    dealt = keyed.repartition("__id", "__key")
+    joined = _with_found(dealt, repeated_spans(keyed, dealt, length=length, text=text), "spans")
     span_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -242,7 +252,7 @@ def remove_repeats(docs: DataFrame, *, length: int = 50, id: str = "doc_id", tex
                 removed.append(len(raw) - len(kept[-1]))
                 runs.append(merged)
             added = [pa.array(kept, pa.binary()), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(runs, span_type)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *added], names=[*batch.schema.names[:-1], "kept", "n_bytes", "n_removed", "spans"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-3], *added], names=[*batch.schema.names[:-3], "kept", "n_bytes", "n_removed", "spans"])
 
     added = {"kept": F.lit(b""), "n_bytes": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long"), "spans": F.lit(None).cast("array<struct<start:long,end:long>>")}
     return joined.mapInArrow(cut, docs.withColumns(added).schema)

@@ -70,3 +70,9 @@ def test_last_text_of_a_large_home_is_compared_with_what_was_kept(monkeypatch):
     pieces = [(1, 1, passage), (1, 2, " ".join(prose(2, 60)).encode()[:200]), (1, 3, b"x" * 60), (1, 4, passage[20:120]), (2, 5, b"y" * 60)]
     found = [span for home, id, piece in pieces for span in arrived.add(home, id, 0, 0, piece)]
     assert [*found, *arrived.covered()] == [(4, 0, 0, 100)]
+
+
+def test_text_is_shuffled_once(spark):
+    kept = remove_repeats(documents(spark, [" ".join(prose(k % 3, 60)) for k in range(9)], range(9)))
+    kept.collect()
+    assert "ReusedExchange" in kept._jdf.queryExecution().executedPlan().toString()
