@@ -9,7 +9,7 @@ that are still apart across blocks.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -28,6 +28,8 @@ COUNTERS, COUNTER_PARTS = 1 << 20, 32
 EXCHANGED = 1 << 20
 #: Documents of one leader that a task holds at once, or twice as many, and about how many of a larger number meet all others first.
 COMPARED, PIVOTS = 10_000, 50
+#: Documents that join the groups at once, frequent shingles of one matrix product, and entries of rare ones that are counted at once.
+BATCH, MULTIPLIED, LISTED = 256, 1024, 1 << 22
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -82,52 +84,90 @@ def _least_met(size: int) -> int:
     return 1 + size // 20
 
 
+def _shared(rows: tuple[np.ndarray, np.ndarray], columns: tuple[np.ndarray, np.ndarray], shape: tuple[int, int], n_tokens: int) -> np.ndarray:
+    """How many tokens each row has in common with each column; both are given as tokens and their places.
+
+    Tokens that many columns hold are counted by matrix products, the others by the list of columns that hold each.
+    """
+    (tokens, row), (held, column) = rows, columns
+    total = np.zeros(shape, np.float32)
+    holders = np.bincount(held, minlength=n_tokens)
+    often = holders > max(64, shape[1] // 32)
+    frequent = np.flatnonzero(often)
+    for at in range(0, len(frequent), MULTIPLIED):
+        part = frequent[at : at + MULTIPLIED]
+        place = np.full(n_tokens, -1)
+        place[part] = np.arange(len(part))
+        sides = []
+        for n, found, owner in ((shape[0], tokens, row), (shape[1], held, column)):
+            side, to = np.zeros((n, len(part)), np.float32), place[found]
+            side[owner[to >= 0], to[to >= 0]] = 1
+            sides.append(side)
+        total += sides[0] @ sides[1].T
+    rare = ~often[held]
+    column = column[rare][np.argsort(held[rare], kind="stable")]
+    holders[often] = 0
+    first = np.cumsum(holders) - holders
+    tokens, row = tokens[holders[tokens] > 0], row[holders[tokens] > 0]
+    ends = np.cumsum(holders[tokens])
+    cuts = np.searchsorted(ends, np.arange(LISTED, ends[-1] if len(ends) else 0, LISTED))
+    for token, owner in zip(np.split(tokens, cuts), np.split(row, cuts), strict=True):
+        n = holders[token]
+        listed = np.repeat(first[token] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        total += np.bincount(np.repeat(owner, n) * shape[1] + column[listed], minlength=total.size).reshape(shape)
+    return total
+
+
 class TokenGroupMatrix:
-    """Documents in groups of linked ones, with the groups that hold each shingle."""
+    """Documents in groups of linked ones, with the shingles that each group holds."""
 
     def __init__(self, percent: int) -> None:
         self.percent = percent
-        self.holders: dict[int, list[int]] = {}
         self.parent: list[int] = []
-        self.members: dict[int, list[np.ndarray]] = {}
-
-    def _root(self, group: int) -> int:
-        while self.parent[group] != group:
-            self.parent[group] = group = self.parent[self.parent[group]]
-        return group
+        self.sets: list[np.ndarray] = []
 
     def add(self, own: np.ndarray) -> None:
-        """Add a document as the next group, and join it with every group that has a similar member."""
-        tokens, new = own.tolist(), len(self.parent)
-        shared: Counter[int] = Counter()
-        for held in filter(None, map(self.holders.get, tokens)):
-            shared.update({self._root(g) for g in held})
-        linked = [g for g, n in shared.items() if n >= _least_shared(len(tokens), self.percent) and self._holds_similar(g, own)]
-        self.parent.append(new)
-        self.members[new] = [own]
-        for g in linked:
-            self.parent[g] = new
-            group = self.members.pop(g)
-            if len(group) > len(self.members[new]):
-                group, self.members[new] = self.members[new], group
-            self.members[new] += group
-        for token in tokens:
-            held = self.holders.setdefault(token, [])
-            if not held or self._root(held[-1]) != new:
-                held.append(new)
+        """Add a document, by its sorted shingles."""
+        self.parent.append(len(self.parent))
+        self.sets.append(own)
 
     def groups(self) -> list[int]:
-        """The group of each document, in the order in which they were added."""
-        return [self._root(g) for g in range(len(self.parent))]
-
-    def _holds_similar(self, group: int, own: np.ndarray) -> bool:
-        for other in reversed(self.members[group]):
-            if min(len(own), len(other)) * 100 >= self.percent * max(len(own), len(other)):
-                at = np.searchsorted(other, own)
-                shared = int((other[np.minimum(at, len(other) - 1)] == own).sum())
-                if 100 * shared >= self.percent * (len(own) + len(other) - shared):
-                    return True
-        return False
+        """The group of each document, in the order in which they were added.
+
+        Documents join in batches. The matrix of shingles against groups bounds what each can share with a member of a group; the
+        members of groups that could hold a similar one are then compared with the whole batch at once.
+        """
+        if len(self.sets) < 2:
+            return self.parent
+        group, sizes = np.array(self.parent), np.array([len(s) for s in self.sets])
+        _, tokens, holders = np.unique(np.concatenate(self.sets), return_inverse=True, return_counts=True)
+        shared = holders > 1  # what one document alone holds links nothing
+        owner, n_tokens = np.repeat(group, sizes)[shared[tokens]], int(shared.sum())
+        tokens = (np.cumsum(shared) - 1)[tokens[shared[tokens]]]
+        edges = np.searchsorted(owner, np.arange(len(group) + 1))
+        matrix = np.empty(0, np.int64)  # shingle and group of each entry, as one number
+        for start in range(0, len(group), BATCH):
+            end = min(start + BATCH, len(group))
+            own = slice(edges[start], edges[end])
+            batch = tokens[own], owner[own] - start
+            opened = np.zeros(len(group), bool)
+            opened[start:end] = True
+            if start:
+                held, of = np.divmod(matrix, len(group))
+                groups, column = np.unique(of, return_inverse=True)
+                bound = _shared(batch, (held, column), (end - start, len(groups)), n_tokens)
+                least = _least_shared(sizes[start:end], self.percent)
+                opened[:start] = np.isin(group[:start], groups[(bound >= least[:, None]).any(axis=0)])
+            members, entries = np.flatnonzero(opened), opened[owner]
+            both = _shared(batch, (tokens[entries], (np.cumsum(opened) - 1)[owner[entries]]), (end - start, len(members)), n_tokens)
+            similar = both * (100 + self.percent) >= self.percent * (sizes[start:end, None] + sizes[members])
+            for k, row in enumerate(similar, start):
+                near = group[members[row]]
+                if (near != group[k]).any():
+                    group[np.isin(group, near) | (group == group[k])] = min(near.min(), group[k])
+            held, of = np.divmod(matrix, len(group))
+            matrix = np.unique(np.r_[held * len(group) + group[of], tokens[own] * len(group) + group[owner[own]]])
+        return group.tolist()
 
 
 def _stars(matrix: TokenGroupMatrix, ids: list[int]) -> np.ndarray:

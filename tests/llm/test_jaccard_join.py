@@ -1,5 +1,7 @@
 import re
+import time
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from fxspark.llm import jaccard_join
@@ -59,6 +61,22 @@ def test_many_near_copies_are_compared_in_blocks(spark, monkeypatch):
     assert found == expected(list(enumerate(texts)))
 
 
+def test_many_near_copies_that_mostly_stay_apart_take_little_time():
+    draw, matrix = np.random.default_rng(5), TokenGroupMatrix(80)
+    base = np.arange(400, dtype=np.uint64)
+    sets = [np.unique(np.where(draw.random(400) < draw.choice([0.02, 0.09, 0.15, 0.2]), draw.integers(400, 10**6, 400), base).astype(np.uint64)) for _ in range(1500)]
+    start = time.process_time()
+    for own in sets:
+        matrix.add(own)
+    groups = matrix.groups()
+    assert time.process_time() - start < 20
+    some = [set(s.tolist()) for s in sets[:150]]
+    for a, own in enumerate(some):
+        for b, other in enumerate(some[:a]):
+            assert 100 * len(own & other) < 80 * len(own | other) or groups[a] == groups[b]
+    assert 100 < len(set(groups)) < len(sets)
+
+
 def test_rows_without_and_with_shared_ids(spark):
     text = " ".join(prose(1, 20))
     rows = similar_groups(documents(spark, [text, text, text, "other words"], [None, 5, 6, 6])).collect()
