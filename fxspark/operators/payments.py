@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fxspark.functions.joins import lookup
 from fxspark.functions.rates import nan_to_null
+from fxspark.session import checkpoint_root
 
 
 def convert_payments(payments: DataFrame, clean: DataFrame) -> DataFrame:
@@ -18,15 +19,17 @@ def convert_payments(payments: DataFrame, clean: DataFrame) -> DataFrame:
     as null. The rate is looked up once per currency and day that has payments,
     so the ordering by date never touches the payments themselves.
     """
+    checkpoint_root(payments.sparkSession)
     payments = payments.select("event_id", "currency_id", "day", nan_to_null(F.col("amount")).alias("amount"))
     quotes = clean.where(F.col("rate") != 0).select("currency_id", F.col("rate_date").alias("day"), F.struct("rate_date", "rate").alias("quote"))
-    asked = payments.where(F.col("currency_id").isNotNull() & F.col("day").isNotNull()).select("currency_id", "day").distinct()
+    asked = payments.where(F.col("currency_id").isNotNull() & F.col("day").isNotNull()).select("currency_id", "day", F.lit(True).alias("asked")).distinct()
     so_far = Window.partitionBy("currency_id").orderBy("day")  # rows of the same day included
     known = (
         quotes.unionByName(asked, allowMissingColumns=True)
-        .select(F.struct("currency_id", "day").alias("quoted"), F.max("quote").over(so_far).alias("quote"))
-        .where(F.col("quote").isNotNull())
-        .dropDuplicates(["quoted"])
+        .select(F.struct("currency_id", "day").alias("quoted"), F.max("quote").over(so_far).alias("quote"), "asked")
+        .where(F.col("asked") & F.col("quote").isNotNull())
+        .select("quoted", "quote")
+        .checkpoint()  # the lookup counts these rows before it joins them
     )
     priced = lookup(payments.withColumn("quoted", F.struct("currency_id", "day")), known, "quoted", "left")
     return priced.select("event_id", "currency_id", "day", "amount", "quote.rate_date", "quote.rate", (F.col("amount") / F.col("quote.rate")).alias("amount_usd"))
