@@ -269,14 +269,14 @@ def mark_stale(store: RateStore, since) -> None:
         store.append("stale_states", store.spark.range(1).select(as_date(since).alias("since")))
 
 
-def refresh_metrics(store: RateStore, earliest, runs: list | None = None) -> None:
+def refresh_metrics(store: RateStore, earliest, runs: list | None = None, clean: DataFrame | None = None) -> None:
     """Score again every run from ``earliest`` on, the first date whose rate or forecast changed; with ``runs`` write only those.
 
     Earlier pairs can't have changed, so the statistics stored for the last run before that date are carried on. Where they are missing or
-    stale, as in a store migrated from tables, all runs are scored once.
+    stale, as in a store migrated from tables, all runs are scored once. ``clean`` defaults to the store's clean series.
     """
     since = as_date(earliest)
-    log, clean = store_forecast_log(store), store_clean(store)
+    log, clean = store_forecast_log(store), store_clean(store) if clean is None else clean
     last = store.read("forecasts").where(F.col("run_date") < since).agg(F.max("run_date")).first()[0]
     stale = store.read("stale_states").agg(F.min("since")).first()[0]
     before = None

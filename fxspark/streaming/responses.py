@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from fxspark.plans import jobs
 from fxspark.plans.store import RateStore
 from fxspark.schemas import RESPONSES
+from fxspark.session import new_work_dir
 from fxspark.sources import api
 from fxspark.sources.api import RESPONSE_COLUMNS
 
@@ -203,14 +204,17 @@ def refresh_from(store: RateStore, earliest, touched_currencies: DataFrame) -> N
     from fxspark.operators import forecast as forecast_ops
 
     start = as_date(earliest)
-    clean = jobs.store_clean(store)
+    # Written once, since each step below reads the series, some several times.
+    series = new_work_dir(store.spark, "clean")
+    jobs.store_clean(store).write.parquet(series)
+    clean = store.spark.read.parquet(series)
     recent = clean.where(F.col("rate_date") >= F.date_sub(start, forecast_ops.LOOKBACK_DAYS))
     forecasts = forecast_ops.backfill_forecasts(recent).where(F.col("run_date") >= start).select(
         "run_date", "date", "currency_id", "rate", F.lit(None).cast("long").alias("forecast_id")
     )
     store.replace_partitions("forecasts", forecasts)
-    jobs.refresh_metrics(store, earliest)
-    jobs.write_features(store, touched_currencies)
+    jobs.refresh_metrics(store, earliest, clean=clean)
+    jobs.write_features(store, touched_currencies, clean)
 
 
 def _statements() -> dict[str, str]:

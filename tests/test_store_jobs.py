@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fxspark import schemas
 from fxspark.plans import jobs
 from fxspark.plans.store import RateStore
+from fxspark.streaming import responses as streams
 from tests.helpers import currencies_df, day, history_df, ts
 
 CODES = ["USD", "EUR", "GBP"]
@@ -126,3 +127,17 @@ def test_daily_run_rerun_is_a_no_op(spark, seeded):
     assert _rows(jobs.daily_run(seeded, responses, day(11, 7)), "currency_id", "date", "rate") == first
     assert seeded.read("features").where(F.col("feature_table") == "eur_features").count() == 4
     assert _rows(jobs.daily_run(seeded, responses, day(11, 9)), "currency_id") == []
+
+
+def _counted(monkeypatch):
+    """Each time that the clean series of a store is deduplicated."""
+    calls, original = [], jobs.store_clean
+    monkeypatch.setattr(jobs, "store_clean", lambda store: calls.append(1) or original(store))
+    return calls
+
+
+def test_late_rates_deduplicate_the_series_once(spark, seeded, monkeypatch):
+    calls = _counted(monkeypatch)
+    streams.refresh_from(seeded, day(11, 5), currencies_df(spark, CODES).select("currency_id"))
+    assert calls == [1]
+    assert seeded.read("features").count() == 9 and seeded.read("forecasts").count() == 6
