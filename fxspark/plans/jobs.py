@@ -365,9 +365,11 @@ def rebuild_store(store: RateStore, tables: Tables) -> DataFrame:
     merged = daily.join(currencies.select("currency_id"), "currency_id", "left_semi").select(*RATE_COLUMNS)
     store.replace("rates", merged)
     mark_stale(store, FIRST_DATE)
-    backfill_forecasts(store)
-    backfill_metrics(store)
-    write_features(store)
+    # The rates just written have one row per key, so no step needs to deduplicate them again.
+    clean = clean_ops.keyed_rates(store.read("rates")).join(currencies.select("currency_id", "currency"), "currency_id")
+    backfill_forecasts(store, clean)
+    backfill_metrics(store, clean=clean)
+    write_features(store, clean=clean)
     refresh_snapshots(store)
     return store.read("rates")
 

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import tempfile
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -136,6 +137,20 @@ def _counted(monkeypatch):
     return calls
 
 
+def test_rebuild_does_not_deduplicate_what_it_wrote(spark, monkeypatch):
+    history = [(c, day(11, d), float(i + d)) for i, c in enumerate(CODES) for d in (4, 5, 5, 6)]
+    store, calls = _store(spark, "rebuild"), _counted(monkeypatch)
+    tables = SimpleNamespace(
+        currencies=currencies_df(spark, CODES),
+        rate_history=history_df(spark, history, CODES),
+        staged_rates=spark.createDataFrame([], schemas.STAGED_RATES),
+        api_responses=spark.createDataFrame([_response(day(11, 7), "EUR", "2022-11-07", 9.0, 1)], schemas.RESPONSES),
+    )
+    assert jobs.rebuild_store(store, tables).count() == 10
+    assert calls == []
+    assert _rows(store.read("features"), "currency", "rate_date") == _rows(jobs.store_clean(store), "currency", "rate_date")
+
+
 def test_late_rates_deduplicate_the_series_once(spark, seeded, monkeypatch):
     calls = _counted(monkeypatch)
     streams.refresh_from(seeded, day(11, 5), currencies_df(spark, CODES).select("currency_id"))
