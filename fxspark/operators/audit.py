@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxspark.functions.dates import utc_date
@@ -188,10 +188,13 @@ def approx_rate_median(clean: DataFrame, accuracy: int = 10000) -> DataFrame:
 def stale_forecast_repeats(forecast_log: DataFrame) -> DataFrame:
     """Targets the forecast log holds more than once.
 
-    The first level groups whole (run_date, rate) pairs, so duplicate appends
-    collapse before the shuffle and distinct pairs are counted as groups.
+    Most targets are held once. They are dropped first, by a sort that can spill,
+    so the costly distinct counts see only the repeats. The first level then
+    groups whole (run_date, rate) pairs, and distinct pairs are counted as groups.
     """
-    per_pair = forecast_log.groupBy("currency_id", "date", "run_date", "rate").agg(F.count(F.lit(1)).alias("n"))
+    held = F.count(F.lit(1)).over(Window.partitionBy("currency_id", "date"))
+    repeats = forecast_log.select("currency_id", "date", "run_date", "rate").withColumn("held", held).where("held > 1")
+    per_pair = repeats.groupBy("currency_id", "date", "run_date", "rate").agg(F.count(F.lit(1)).alias("n"))
     return (
         per_pair.groupBy("currency_id", "date")
         .agg(
@@ -202,7 +205,6 @@ def stale_forecast_repeats(forecast_log: DataFrame) -> DataFrame:
             F.count_distinct("rate").alias("distinct_rates"),
             F.count(F.lit(1)).alias("distinct_pairs"),
         )
-        .where("rows > 1")
         .select(
             "currency_id",
             "date",

@@ -56,6 +56,11 @@ def test_backfills_have_no_cartesian_products(spark, tables):
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
 
 
+def test_forecasts_held_once_are_dropped_before_distinct_counts(spark, tables):
+    nodes = re.findall(r"^\(\d+\) (\w+)", plan(q.stale_forecast_repeats(spark, tables)), re.M)
+    assert "Filter" in nodes[: nodes.index("HashAggregate")], nodes
+
+
 def test_each_response_body_is_parsed_once(spark, tables):
     def parses(df):
         return df._jdf.queryExecution().optimizedPlan().toString().count("parseJson")
