@@ -2,7 +2,7 @@
 
 Where a page marks its main content, the markup decides. Of other pages the text blocks are read as one stream of words; the
 passages that a suffix array over the pages of a host shows on several of them are boilerplate, and what is left is the text.
-The pages of a host too large for one array are compared by hashes of the same word sequences, with the same result.
+The text of a host too large for one array is cut into overlapping stretches, dealt so that equal word sequences meet in one of several.
 """
 
 from __future__ import annotations
@@ -65,8 +65,8 @@ IN_HEAD = set("base link meta noscript script style template title".split())
 
 #: Words that repeat on several pages of a host before they count as boilerplate, and words of a host that one task compares.
 REPEATED, TASK_WORDS = 6, 200_000
-#: Parts of a large host for each task that compares hashes of their word sequences.
-SLOT_PARTS = 16
+#: Parts of a large host for each suffix array that compares their stretches.
+SLOT_PARTS = 4
 
 
 class _Page(HTMLParser):
@@ -179,6 +179,15 @@ def _without(page: list[list[str]], starts: np.ndarray) -> list[str]:
     return kept
 
 
+def _several(starts: np.ndarray, groups: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Of repeated sequences, given by group, the starts of those with several owners."""
+    if not len(starts):
+        return starts
+    new = np.flatnonzero(np.r_[True, groups[1:] != groups[:-1]])
+    several = np.maximum.reduceat(owner, new) > np.minimum.reduceat(owner, new)
+    return np.sort(starts[np.repeat(several, np.diff(np.r_[new, len(groups)]))])
+
+
 def unique_runs(pages: list[list[str]]) -> list[list[str]]:
     """The blocks of each page without the word sequences that other pages hold too. Equal pages count as one."""
     words = [[block.split(" ") for block in page] for page in pages]
@@ -189,33 +198,80 @@ def unique_runs(pages: list[list[str]]) -> list[list[str]]:
     own = [np.frombuffer(s, np.int64) for s in first]
     starts, groups = repeated_sequences(own, REPEATED)
     edges = np.cumsum([0, *(len(s) + 1 for s in own)])
-    if len(starts):
-        owner = np.searchsorted(edges, starts, side="right") - 1
-        new = np.flatnonzero(np.r_[True, groups[1:] != groups[:-1]])
-        several = np.maximum.reduceat(owner, new) > np.minimum.reduceat(owner, new)
-        starts = np.sort(starts[np.repeat(several, np.diff(np.r_[new, len(groups)]))])
+    starts = _several(starts, groups, np.searchsorted(edges, starts, side="right") - 1)
     cuts = np.searchsorted(starts, edges)
     return [_without(page, starts[cuts[k] : cuts[k + 1]] - edges[k]) for page, k in zip(words, same, strict=True)]
 
 
-def _sequences(page: list[list[str]]) -> tuple[np.ndarray, int]:
-    """A hash of the ``REPEATED`` words from each place of a page on, and one of all its words."""
+def _hashed(page: list[list[str]]) -> np.ndarray:
+    """A number for each word of a page, the same in every task."""
     found = [w for block in page for w in block]
     own = {w: int.from_bytes(blake2b(w.encode(), digest_size=8).digest()) for w in set(found)}
-    hashes = np.array([own[w] for w in found], np.uint64)
-    n = max(0, len(hashes) - REPEATED + 1)
+    return np.array([own[w] for w in found], np.uint64)
+
+
+def _sequences(words: np.ndarray) -> np.ndarray:
+    """A name for the ``REPEATED`` words from each place on."""
+    n = max(0, len(words) - REPEATED + 1)
     total = np.zeros(n, np.uint64)
     for k in range(REPEATED):
-        total = mix(total * np.uint64(2 * REPEATED + 1) + hashes[k : k + n])
-    return total, int.from_bytes(blake2b(hashes.tobytes(), digest_size=8).digest())
+        total = mix(total * np.uint64(2 * REPEATED + 1) + words[k : k + n])
+    return total
+
+
+def stretches(words: np.ndarray, page: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut pages into overlapping stretches that hold each sequence of ``REPEATED`` words once: their keys, starts and ends.
+
+    ``page`` is the place in the table of each word's page. The key is the least hash of three words in a row in each of a
+    stretch's sequences, so equal sequences have equal keys.
+    """
+    n = max(0, len(words) - REPEATED + 1)
+    triples = mix(mix(mix(words[:-2]) + words[1:-1]) + words[2:])
+    keys = np.minimum.reduce([triples[k : k + n] for k in range(REPEATED - 2)])
+    whole = page[:n] == page[len(page) - n :]
+    change = (keys[1:] != keys[:-1]) | (page[1:n] != page[: max(0, n - 1)])
+    first = np.flatnonzero(whole & np.r_[True, change | ~whole[:-1]][:n])
+    last = np.flatnonzero(whole & np.r_[change | ~whole[1:], True][-n:] if n else whole)
+    return keys[first], first, last + REPEATED
+
+
+def _joined(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The stretches of these starts and sizes, one after the other."""
+    return words[np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
+
+
+def _distinct(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, pages: np.ndarray) -> np.ndarray:
+    """Which stretches to keep so that each text stays with its least and its greatest page, which tell whether there are several."""
+    if not len(starts):
+        return starts
+    edges = np.cumsum(sizes) - sizes
+    place = np.arange(1, sizes.sum() + 1) - np.repeat(edges, sizes)
+    texts = np.add.reduceat(mix(_joined(words, starts, sizes) + mix(place.astype(np.uint64))), edges)
+    order = np.lexsort((pages, texts))
+    new = texts[order][1:] != texts[order][:-1]
+    return order[np.r_[True, new] | np.r_[new, True]]
+
+
+def shared_sequences(words: np.ndarray, sizes: np.ndarray, pages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sequences that a suffix array over stretches shows on different pages: for each place, the number of its stretch and the sequence's name."""
+    edges = np.cumsum(np.r_[0, sizes + 1])
+    inside = np.ones(edges[-1], bool)
+    inside[edges[1:] - 1] = False
+    ids, joined = np.zeros(len(inside), np.int64), np.zeros(len(inside), np.uint64)
+    ids[inside], joined[inside] = np.unique(words, return_inverse=True)[1] + 1, words
+    starts, groups = repeated_sequences([ids], REPEATED)
+    owner = np.searchsorted(edges, starts, side="right") - 1
+    whole = starts + REPEATED < edges[owner + 1]
+    starts = _several(starts[whole], groups[whole], pages[owner[whole]])
+    return np.searchsorted(edges, starts, side="right") - 1, _sequences(joined)[starts]
 
 
 def extract_text(pages: DataFrame, *, id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """Replace ``html`` by ``text``, the page's main text: its blocks in order with an empty line between them.
 
     Character references are decoded and white space inside a block becomes one space. A page without content has an
-    empty text. Pages whose markup names no main content are compared with all others of their host, by hashes of word
-    sequences where it has more than ``TASK_WORDS`` words; a page without a comparable one keeps all its blocks.
+    empty text. Pages whose markup names no main content are compared with all others of their host, in several suffix
+    arrays where it has more than ``TASK_WORDS`` words; a page without a comparable one keeps all its blocks.
     """
     pages = pages.drop("text") if html != "text" else pages
     rest = [c for c in pages.columns if c != html]
@@ -255,46 +311,39 @@ def _with_blocks(table: pa.Table, blocks: list[list[str]]) -> pa.Table:
 def _of_large_hosts(dealt: DataFrame, url: str, id: str) -> DataFrame:
     """As ``unique_runs`` over all pages of each host, which lie in ``__parts`` parts.
 
-    Each part sends the hashes of its word sequences, once each, to where all parts of the host compare them, and gets back
-    those that different pages hold. So neither a large host nor a sequence on all of its pages fills one task.
+    Each part sends its stretches, once each, to the suffix arrays of the host, and gets back the names of the sequences that
+    different pages hold. So neither a large host nor a passage on all of its pages fills one task.
     """
     dealt = dealt.withColumn("__part", F.pmod(F.xxhash64(id, url, "__blocks"), F.col("__parts")))
 
     def sent(table: pa.Table) -> pa.Table:
-        found = [_sequences([block.split(" ") for block in page]) for page in table["__blocks"].to_pylist()]
-        hashes = np.concatenate([h for h, _ in found])
-        pages = np.repeat(np.array([p for _, p in found], np.uint64), [len(h) for h, _ in found])
-        order = np.lexsort((pages, hashes))
-        hashes, pages = hashes[order], pages[order]
-        new = np.r_[True, hashes[1:] != hashes[:-1]][: len(hashes)]
-        last = np.r_[new[1:], True][: len(hashes)]
-        ends = new | last  # a sequence's least and greatest page tell whether there are several
-        hashes, pages = hashes[ends], pages[ends]
-        slots = 1 + table["__parts"][0].as_py() // SLOT_PARTS
-        slot = (hashes % np.uint64(slots)).astype(np.int64)
+        found = [_hashed([block.split(" ") for block in page]) for page in table["__blocks"].to_pylist()]
+        pages = np.array([int.from_bytes(blake2b(words.tobytes(), digest_size=8).digest()) for words in found], np.uint64)
+        words, page = np.concatenate(found), np.repeat(np.arange(len(found)), [len(words) for words in found])
+        keys, starts, ends = stretches(words, page)
+        kept = _distinct(words, starts, ends - starts, pages[page[starts]])
+        slot = (keys[kept] % np.uint64(1 + table["__parts"][0].as_py() // SLOT_PARTS)).astype(np.int64)
         order = np.argsort(slot, kind="stable")
         here, at = np.unique(slot[order], return_index=True)
-        blobs = [pa.array([x.tobytes() for x in np.split(c[order], at[1:])][: len(here)], pa.binary()) for c in (hashes, pages)]
+        own = np.split(kept[order], at[1:])[: len(here)]
         same = [pa.array([table[c][0].as_py()] * len(here), table[c].type) for c in ("__host", "__part")]
-        return pa.table([*same, pa.array(here), *blobs], ["__host", "__part", "slot", "hashes", "pages"])
+        blobs = [(_joined(words, starts[k], ends[k] - starts[k]), ends[k] - starts[k], pages[page[starts[k]]]) for k in own]
+        return pa.table([*same, pa.array(here), *(pa.array([b[c].tobytes() for b in blobs], pa.binary()) for c in range(3))], ["__host", "__part", "slot", "words", "sizes", "pages"])
 
     def compared(table: pa.Table) -> pa.Table:
-        own = [np.frombuffer(b, np.uint64) for b in table["hashes"].to_pylist()]
-        hashes, pages = np.concatenate(own), np.frombuffer(b"".join(table["pages"].to_pylist()), np.uint64)
-        order = np.argsort(hashes, kind="stable")
-        hashes, pages = hashes[order], pages[order]
-        new = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])
-        repeated = hashes[new][np.maximum.reduceat(pages, new) > np.minimum.reduceat(pages, new)]
-        answers = pa.array([np.intersect1d(h, repeated).tobytes() for h in own], pa.binary())
-        return pa.table([table["__host"], table["__part"], answers], ["__host", "__part", "hashes"])
+        words, sizes, pages = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("words", np.uint64), ("sizes", np.int64), ("pages", np.uint64)))
+        at, names = shared_sequences(words, sizes, pages)
+        row = np.repeat(np.arange(len(table)), [len(b) // 8 for b in table["sizes"].to_pylist()])[at]
+        own = np.split(names, np.searchsorted(row, np.arange(1, len(table))))
+        return pa.table([table["__host"], table["__part"], pa.array([np.unique(x).tobytes() for x in own], pa.binary())], ["__host", "__part", "names"])
 
     def cleaned(pages: pa.Table, answers: pa.Table) -> pa.Table:
-        repeated = np.frombuffer(b"".join(answers["hashes"].to_pylist()), np.uint64)
+        repeated = np.frombuffer(b"".join(answers["names"].to_pylist()), np.uint64)
         words = [[block.split(" ") for block in page] for page in pages["__blocks"].to_pylist()]
-        return _with_blocks(pages, [_without(page, np.flatnonzero(np.isin(_sequences(page)[0], repeated))) for page in words])
+        return _with_blocks(pages, [_without(page, np.flatnonzero(np.isin(_sequences(_hashed(page)), repeated))) for page in words])
 
-    asked = dealt.select("__host", "__part", "__parts", "__blocks").groupBy("__host", "__part").applyInArrow(sent, "__host string, __part long, slot long, hashes binary, pages binary")
-    answers = asked.groupBy("__host", "slot").applyInArrow(compared, "__host string, __part long, hashes binary")
+    asked = dealt.select("__host", "__part", "__parts", "__blocks").groupBy("__host", "__part").applyInArrow(sent, "__host string, __part long, slot long, words binary, sizes binary, pages binary")
+    answers = asked.groupBy("__host", "slot").applyInArrow(compared, "__host string, __part long, names binary")
     return dealt.groupBy("__host", "__part").cogroup(answers.groupBy("__host", "__part")).applyInArrow(cleaned, dealt.schema).drop("__part", "__parts")
 
 

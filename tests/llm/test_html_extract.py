@@ -1,5 +1,7 @@
+import numpy as np
+
 from fxspark.llm import html_extract
-from fxspark.llm.html_extract import extract_text, page_blocks, unique_runs
+from fxspark.llm.html_extract import extract_text, page_blocks, shared_sequences, stretches, unique_runs
 
 PAGE = """<!doctype html><html class="has-sidebar"><head><title>T</title><style>p{}</style></head><body>
 <nav><ul><li>Home</ul></nav><!-- ad --><div class="cookie-notice">We use cookies</div>
@@ -56,6 +58,30 @@ def test_large_hosts_lose_the_same_text_as_small_ones(spark, monkeypatch):
     assert large[7] == " ".join(f"s7w{n}" for n in range(30)) and large[203] == "an equal page with more than six words"
 
 
+def test_suffix_arrays_over_stretches_find_what_pages_share():
+    rng = np.random.default_rng(5)
+    pages = [rng.integers(0, 4, n).astype(np.uint64) for n in (0, 5, 6, 300, 400, 5, 500)]
+
+    def windows(words):
+        return [words[k : k + 6].tobytes() for k in range(len(words) - 5)]
+
+    words, page = np.concatenate(pages), np.repeat(np.arange(len(pages)), [len(p) for p in pages])
+    keys, starts, ends = stretches(words, page)
+    assert [w for a, b in zip(starts, ends, strict=True) for w in windows(words[a:b])] == [w for p in pages for w in windows(p)]
+    found = set()
+    for slot in range(3):
+        own = np.flatnonzero(keys % np.uint64(3) == slot)
+        texts = [words[starts[k] : ends[k]] for k in own]
+        at, names = shared_sequences(np.concatenate(texts), np.array([len(t) for t in texts]), page[starts[own]])
+        found |= set(zip(page[starts[own[at]]].tolist(), names.tolist(), strict=True))
+    held = {}
+    for k, p in enumerate(pages):
+        for w in windows(p):
+            held.setdefault(w, set()).add(k)
+    assert len(found) == sum(len(p) for p in held.values() if len(p) > 1) > 100
+    assert all(len(x) == 0 for n in (0, 1, 2, 5) for x in stretches(words[:n], page[:n]))
+
+
 def test_articles_in_wrappers_whose_names_mention_other_parts():
     def text(html):
         return page_blocks(html)[0]
