@@ -312,7 +312,7 @@ def _of_large_hosts(dealt: DataFrame, url: str, id: str) -> DataFrame:
     """As ``unique_runs`` over all pages of each host, which lie in ``__parts`` parts.
 
     Each part sends its stretches, once each, to the suffix arrays of the host, and gets back the names of the sequences that
-    different pages hold. So neither a large host nor a passage on all of its pages fills one task.
+    different pages hold. So no task holds a large host, and of a passage on all of its pages only the edges come once a page.
     """
     dealt = dealt.withColumn("__part", F.pmod(F.xxhash64(id, url, "__blocks"), F.col("__parts")))
 
